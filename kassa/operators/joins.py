@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
+
+    The count is one pass over the small side. Beyond the bound the join is
+    left to Catalyst and adaptive execution, which shuffle both sides (and
+    split skewed partitions) instead.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,64 @@
+"""Compare a Spark result with the same result computed by DuckDB SQL."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v != 0 else decimal.Decimal(0)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if isinstance(v, (datetime.date, datetime.datetime, str, int, bool)):
+        return v
+    if hasattr(v, "asDict"):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def spark_rows(df):
+    return [tuple(norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql):
+    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same(df, con, sql, ordered=False):
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if ordered:
+        for i, (g, w) in enumerate(zip(got, want)):
+            assert g == w, f"row {i}: {g} != {w}"
+    else:
+        cg, cw = Counter(got), Counter(want)
+        if cg != cw:
+            extra = list((cg - cw).items())[:5]
+            missing = list((cw - cg).items())[:5]
+            raise AssertionError(f"spark-only rows {extra}; duckdb-only rows {missing}")
+    return len(got)
