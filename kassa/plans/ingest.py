@@ -181,24 +181,35 @@ FROM web_lines WHERE product_id IS NOT NULL GROUP BY order_id
 WEB_KEYS = ("order_id", "line_no")
 
 
-def upsert_web_lines(spark: SparkSession, increment: DataFrame, path: str, bucket_width: int = 1_000_000) -> DataFrame:
-    """Merge an increment of web order lines into the current-lines folder ``path``.
-
-    The folder is partitioned by order-number range (``order_id`` divided by
-    ``bucket_width``), so a key always lives in one partition and an
-    increment rewrites only the ranges it touches (dynamic partition
-    overwrite); untouched ranges are never read or written. The merged
-    ranges are staged first because Spark cannot overwrite what it reads.
-    Replaying an increment changes nothing.
+def upsert_keyed(
+    spark: SparkSession,
+    increment: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    version: str,
+    range_of: str,
+    bucket_width: int = 1_000_000,
+) -> DataFrame:
+    """Merge ``increment`` into the keyed Parquet folder ``path``; newest ``version`` wins.
+
+    The folder is partitioned by ranges of the numeric key column
+    ``range_of`` (divided by ``bucket_width``), so a key always lives in one
+    partition and an increment rewrites only the ranges it touches (dynamic
+    partition overwrite); other ranges are neither read nor written. The
+    merged ranges are staged first because Spark cannot overwrite what it
+    reads. Replaying an increment changes nothing.
     """
-    inc = increment.select(*schemas.WEB_COLUMNS).withColumn("_range", F.floor(F.col("order_id") / bucket_width))
+    cols = increment.columns
+    inc = increment.withColumn("_range", F.floor(F.col(range_of) / bucket_width))
     touched = [r["_range"] for r in inc.select("_range").distinct().collect()]
+    if not touched:
+        return spark.read.parquet(path).select(*cols) if _exists(spark, path) else increment
     try:
         current = spark.read.parquet(path).filter(F.col("_range").isin(touched))
-    except AnalysisException:  # no current table before the first increment
+    except AnalysisException:  # no table before the first increment
         current = None
-    merged = versions.upsert(current, inc, WEB_KEYS, "received_at")
-    staging = job_folder(spark, "web_lines_staging")
+    merged = versions.upsert(current, inc, keys, version)
+    staging = job_folder(spark, "upsert_staging")
     merged.write.mode("overwrite").partitionBy("_range").parquet(staging)
     (
         spark.read.parquet(staging)
@@ -207,7 +218,22 @@ def upsert_web_lines(spark: SparkSession, increment: DataFrame, path: str, bucke
         .partitionBy("_range")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*schemas.WEB_COLUMNS)
+    return spark.read.parquet(path).select(*cols)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def upsert_web_lines(spark: SparkSession, increment: DataFrame, path: str) -> DataFrame:
+    """Merge web order lines into the current-lines folder: newest ``received_at`` per line wins."""
+    return upsert_keyed(
+        spark, increment.select(*schemas.WEB_COLUMNS), path, WEB_KEYS, "received_at", "order_id"
+    )
 
 
 def web_lines_merge(spark: SparkSession, data_dir: str) -> DataFrame:
