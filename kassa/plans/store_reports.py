@@ -292,3 +292,10 @@ SELECT s.product_id, s.unit, max(u.factor) AS factor,
 FROM ({CLEAN_STORE_SQL}) s LEFT JOIN unit_factors u ON s.unit = u.unit
 GROUP BY s.product_id, s.unit
 """
+
+
+def daily_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product for the seven days after the last sale day (weekday profile)."""
+    from kassa.operators import forecast
+
+    return forecast.weekday_profile_forecast(reports.daily_units(clean_store_lines(spark, data_dir)))
