@@ -19,6 +19,31 @@ def _round(c: Column, scale: int, precision: int = 28) -> Column:
     return F.round(c, scale).cast(f"decimal({precision},{scale})")
 
 
+def sums_with_label(
+    df: DataFrame,
+    keys: list[str],
+    label: str,
+    sums: dict[str, Column],
+    types: dict[str, str] | None = None,
+) -> DataFrame:
+    """Exact sums per group plus the group's smallest non-NULL label.
+
+    Spark aggregates ``min`` of a string by sorting every input row. Summing
+    per (group, label) first keeps the pass over the raw rows in hash
+    aggregation with map-side combining; the smallest label is then taken
+    over that much smaller result. ``types`` casts the merged sums back to
+    the precision a single sum would have.
+    """
+    types = types or {}
+    first = df.groupBy(*keys, label).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
+    out = first.groupBy(*keys).agg(
+        F.min(label).alias(label), *[F.sum(n).alias(n) for n in sums]
+    )
+    for n, t in types.items():
+        out = out.withColumn(n, F.col(n).cast(t))
+    return out
+
+
 def product_revenue(
     lines: DataFrame,
     revenue: Column | None = None,
@@ -33,10 +58,9 @@ def product_revenue(
     revenue. ``revenue_exact`` keeps the unrounded sum for ordering.
     """
     rev = F.col("gross_price") if revenue is None else revenue
-    return lines.groupBy(product).agg(
-        F.min(label).alias(label),
-        F.sum(rev).alias("revenue_exact"),
-    ).withColumn("revenue", _round(F.col("revenue_exact"), scale))
+    return sums_with_label(lines, [product], label, {"revenue_exact": rev}).withColumn(
+        "revenue", _round(F.col("revenue_exact"), scale)
+    )
 
 
 def store_product_revenue(lines: DataFrame, scale: int = 2) -> DataFrame:
@@ -83,22 +107,28 @@ def store_revenue_by_name(lines: DataFrame) -> DataFrame:
 
 def daily_units(lines: DataFrame) -> DataFrame:
     """Units per sale day and product, newest day first; invalid dates form a NULL day."""
+    dated = lines.withColumn("sale_date", parse_day_first("delivery_date"))
     return (
-        lines.groupBy(parse_day_first("delivery_date").alias("sale_date"), "product_id")
-        .agg(F.sum("quantity").alias("units"), F.min("product_name").alias("product_name"))
+        sums_with_label(
+            dated, ["sale_date", "product_id"], "product_name", {"units": F.col("quantity")}, {"units": "decimal(28,3)"}
+        )
+        .select("sale_date", "product_id", "units", "product_name")
         .orderBy(F.col("sale_date").desc(), "product_id")
     )
 
 
 def daily_product_sales(lines: DataFrame) -> DataFrame:
     """Price-only revenue and units per sale day and product, highest revenue first."""
+    dated = lines.withColumn("sale_date", parse_day_first("delivery_date"))
     return (
-        lines.groupBy(parse_day_first("delivery_date").alias("sale_date"), "product_id")
-        .agg(
-            F.sum("gross_price").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.min("product_name").alias("product_name"),
+        sums_with_label(
+            dated,
+            ["sale_date", "product_id"],
+            "product_name",
+            {"revenue": F.col("gross_price"), "units": F.col("quantity")},
+            {"revenue": "decimal(28,2)", "units": "decimal(28,3)"},
         )
+        .select("sale_date", "product_id", "revenue", "units", "product_name")
         .orderBy(F.col("revenue").desc(), "sale_date", "product_id")
     )
 
@@ -177,16 +207,18 @@ def total_revenue(web: DataFrame) -> DataFrame:
 
 def web_product_sales(web: DataFrame, with_name: bool = False) -> DataFrame:
     """Revenue (2 places), units and record count (or label) per web product id."""
-    last = (
-        F.min("product_name").alias("product_name")
-        if with_name
-        else F.count("product_id").alias("n_records")
-    )
-    return (
-        web.groupBy("product_id")
-        .agg(_round(F.sum("line_revenue"), 2).alias("revenue"), F.sum("quantity").alias("units"), last)
-        .orderBy(F.col("revenue").desc(), "product_id")
-    )
+    if with_name:
+        grouped = sums_with_label(
+            web, ["product_id"], "product_name", {"revenue": F.col("line_revenue"), "units": F.col("quantity")},
+            {"units": "decimal(28,3)"},
+        ).select("product_id", _round(F.col("revenue"), 2).alias("revenue"), "units", "product_name")
+    else:
+        grouped = web.groupBy("product_id").agg(
+            _round(F.sum("line_revenue"), 2).alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.count("product_id").alias("n_records"),
+        )
+    return grouped.orderBy(F.col("revenue").desc(), "product_id")
 
 
 def web_daily_sales(web: DataFrame) -> DataFrame:
@@ -204,13 +236,16 @@ def web_daily_sales(web: DataFrame) -> DataFrame:
 
 def web_daily_product_sales(web: DataFrame) -> DataFrame:
     """Unrounded revenue and units per order day and product, highest revenue first."""
+    dated = web.withColumn("order_day", calendar_day("order_date"))
     return (
-        web.groupBy(calendar_day("order_date").alias("order_day"), "product_id")
-        .agg(
-            F.sum("line_revenue").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.min("product_name").alias("product_name"),
+        sums_with_label(
+            dated,
+            ["order_day", "product_id"],
+            "product_name",
+            {"revenue": F.col("line_revenue"), "units": F.col("quantity")},
+            {"revenue": "decimal(28,2)", "units": "decimal(28,3)"},
         )
+        .select("order_day", "product_id", "revenue", "units", "product_name")
         .orderBy(F.col("revenue").desc(), "order_day", "product_id")
     )
 
