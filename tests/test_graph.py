@@ -2,7 +2,7 @@ import pytest
 
 from kassa.operators import graph
 from kassa.plans import graph as jobs
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 def _graph(spark, vertices, edges):

@@ -3,7 +3,7 @@ from collections import Counter
 from kassa.operators import baskets, mining
 from kassa.plans import mining as jobs
 from tests import bruteforce
-from tests.oracle import duck, norm
+from tests.sqlcheck import duck, norm
 
 
 def _itemset_rows(df):
@@ -11,7 +11,7 @@ def _itemset_rows(df):
 
 
 def test_toy_baskets_itemsets_rules_predictions(spark):
-    # The six letter baskets of the original notebook: each letter is an item.
+    # Six small made-up baskets: each letter is an item.
     lines = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z", "x z y r q t p"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, line string")
     b = baskets.parse_text_baskets(df)

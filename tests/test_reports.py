@@ -6,7 +6,7 @@ import pytest
 from kassa.operators import baskets, cleaning, reports
 from kassa.plans import store_reports, web_reports
 from kassa.sources import schemas
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 # Small store and web fixtures with the documented faults: a lower-case
 # out-of-scope code, a missing code, an impossible date, a return.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from kassa.operators import versions
 from kassa.plans import ingest
 from kassa.sources.workspace import job_folder
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 def test_daily_upserts_equal_one_backfill_and_replay_is_harmless(spark, sf0001):
