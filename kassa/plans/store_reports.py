@@ -156,6 +156,17 @@ def store_shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.profile(read_table(spark, data_dir, "store_lines"), "source_file", schemas.STORE_LINES)
 
 
+# Declared type of every data column of a store export file.
+STORE_SHARD_PROFILE_SQL = """
+WITH c AS (SELECT source_file AS source, count(*)::BIGINT AS n_rows FROM store_lines GROUP BY source_file),
+cols(column_name, data_type) AS (VALUES
+  ('receipt_id', 'bigint'), ('delivery_date', 'string'), ('product_id', 'string'), ('product_name', 'string'),
+  ('store_id', 'string'), ('store_name', 'string'), ('quantity', 'decimal(18,3)'),
+  ('gross_price', 'decimal(18,2)'), ('supplier_product_no', 'string'), ('unit', 'string'))
+SELECT c.source, cols.column_name, cols.data_type, c.n_rows FROM c CROSS JOIN cols
+"""
+
+
 def store_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store lines whose delivery date is missing or not a real dd.MM.yyyy day."""
     _, quarantined = cleaning.split_by_date(read_table(spark, data_dir, "store_lines"))
