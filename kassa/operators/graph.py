@@ -150,3 +150,40 @@ def pagerank(
     result = g.vertices.join(ranks.select("id", (F.col("_rank") * F.lit(factor)).alias("pagerank")), "id")
     weights.unpersist()
     return result
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 40) -> DataFrame:
+    """Smallest node id reachable from each node, over undirected ``edges``.
+
+    Returns ``node, component`` for every node that has an edge to another
+    node; nodes with only self-links or none are not listed. Rows with a NULL
+    end are ignored, repeated edges and their direction do not matter.
+
+    Each round hangs every node's larger neighbours, then the node with its
+    smaller neighbours, under the smallest neighbour, so chains shorten by a
+    constant factor per round. Neighbour minima are combined before the
+    shuffle and joined back, never gathered in one row. Each round ends in a
+    checkpoint, which cuts the lineage and survives lost executors.
+    """
+    shared_folder(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    links = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    links = links.checkpoint()
+    before = None
+    for _ in range(max_rounds):
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where(F.col("u") != F.col("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u")
+        small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v")))
+        links = small.where(F.col("u") != F.col("v")).distinct().checkpoint()
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    else:
+        raise RuntimeError(f"components not settled after {max_rounds} rounds")
+    stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.union(stars.select("component", "component").distinct())
