@@ -78,7 +78,7 @@ def _shard(part: int, keys: list, coded: list[bytes]) -> dict:
         "first_key": first, "last_key": last, "part": part, "n_tokens": int(ends[-1]), "keys": keys,
         "ends": ends.astype(np.int64).tobytes(), "payload": b"".join(coded), "sizes": index.sizes.tobytes(),
         "bits": np.packbits(index.bits).tobytes(), "places": by_slot.tobytes(), "fingerprints": marks.tobytes(),
-    }
+    }
 
 
 def write_token_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
