@@ -128,7 +128,7 @@ def _packed(rows: DataFrame) -> DataFrame:
     """Texts compressed for their way through shuffles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             texts = pa.array([pack((t or "").encode()) for t in batch.column(2).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["id", "version", "packed"])
