@@ -131,7 +131,7 @@ def _found(shard: dict, keys: np.ndarray) -> np.ndarray:
     if not len(places):
         return np.full(len(keys), -1)
     same = (slots >= 0) & (marks[slots] == (_seeded(keys, -2) >> np.uint64(32)).astype(np.uint32))
-    return np.where(same, places[slots], -1)
+    return np.where(same, places[slots].astype(np.int64), -1)
 
 
 def _documents(shard: dict, keys: list) -> tuple[list, list, list]:
