@@ -9,13 +9,11 @@ id; nothing is gathered on the driver except single numbers.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.operators.joins import broadcast_if_small
 from kassa.sources.workspace import shared_folder
 
 
@@ -42,7 +40,6 @@ def split_links(links: DataFrame, vertex_ids: DataFrame) -> tuple[DataFrame, Dat
     the two outputs always add up to the input.
     """
     ids = vertex_ids.select(F.col("id").alias("_vid")).distinct()
-    ids = broadcast_if_small(ids)
     s = ids.select(F.col("_vid").alias("_src_ok"))
     d = ids.select(F.col("_vid").alias("_dst_ok"))
     tagged = (
@@ -72,17 +69,20 @@ def three_edge_walks(edges: DataFrame, rel: str = "relationship") -> DataFrame:
     )
 
 
-def count_matching(cols: list[str], predicate) -> Column:
-    """Number of ``cols`` for which ``predicate(col)`` holds, as an int column."""
-    return reduce(
-        lambda acc, c: F.when(predicate(F.col(c)), acc + 1).otherwise(acc), cols, F.lit(0)
-    )
-
+def walks_with(edges: DataFrame, value: str = "friend", rel: str = "relationship") -> DataFrame:
+    """Three-edge walks with at least two edges whose relationship equals ``value`` exactly.
 
-def filter_walks(walks: DataFrame, value: str = "friend", at_least: int = 2) -> DataFrame:
-    """Walks with at least ``at_least`` edges whose relationship equals ``value`` exactly."""
-    n = count_matching(["ab_rel", "bc_rel", "cd_rel"], lambda c: F.coalesce(c == value, F.lit(False)))
-    return walks.filter(n >= at_least)
+    After two edges a walk without such an edge is given up, and one with a
+    single one is only continued by another.
+    """
+    e = edges.select("src", "dst", F.col(rel).alias("_rel"))
+    same = F.coalesce(F.col("_rel") == value, F.lit(False)).cast("int").alias("_same")
+    first = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("_rel").alias("ab_rel"), same.alias("_ab"))
+    second = e.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("_rel").alias("bc_rel"), same.alias("_bc"))
+    third = e.select(F.col("src").alias("_c"), F.col("dst").alias("d"), F.col("_rel").alias("cd_rel"), same.alias("_cd"))
+    pairs = first.join(second, "b").where(F.col("_ab") + F.col("_bc") >= 1)
+    walks = pairs.join(third, (F.col("c") == F.col("_c")) & (F.col("_ab") + F.col("_bc") + F.col("_cd") >= 2))
+    return walks.select("a", "b", "c", "d", "ab_rel", "bc_rel", "cd_rel")
 
 
 def in_degrees(g: Graph) -> DataFrame:
@@ -149,6 +149,7 @@ def pagerank(
     factor = n / total if total else 1.0
     result = g.vertices.join(ranks.select("id", (F.col("_rank") * F.lit(factor)).alias("pagerank")), "id")
     weights.unpersist()
+    vertices.unpersist()
     return result
 
 

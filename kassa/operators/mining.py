@@ -20,11 +20,6 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassa.operators.joins import broadcast_if_small
-
-# Largest rule table that is broadcast to score baskets; beyond it the
-# rules are shuffled by their first antecedent item instead.
-RULES_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fit(
@@ -68,22 +63,17 @@ def predict(
     rule_table: DataFrame,
     keys: Sequence[str],
     items: str = "items",
-    max_broadcast_rows: int = RULES_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Suggested items per basket: consequents of rules whose antecedent it contains.
 
     Each basket item is joined to the rules whose smallest antecedent item it
     is; a candidate rule applies when its whole antecedent is in the basket.
-    The rules are broadcast when their count is within ``max_broadcast_rows``
-    (then the join keeps the baskets' partitioning and the regrouping by
-    basket key needs no new shuffle); otherwise both sides are shuffled on the
-    item and adaptive execution splits a hot item. Items already in the basket
+    Adaptive execution picks the join by the rules' size and splits a hot item. Items already in the basket
     are not suggested; a basket with no applicable rule gets an empty array.
     """
     r = rule_table.select(
         F.array_sort("antecedent").alias("_ante"), F.col("consequent")[0].alias("_cons")
     ).withColumn("_first", F.col("_ante")[0])
-    r = broadcast_if_small(r, max_broadcast_rows)
     keys = list(keys)
     b = baskets.select(*keys, F.col(items).alias("_items"))
     exploded = b.select(*keys, "_items", F.explode_outer("_items").alias("_item"))

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kassa.functions.dates import calendar_day, parse_day_first
-from kassa.operators.joins import broadcast_if_small
+
+
+#: Line pairs of one product that :func:`channel_join` makes in one task, about.
+PAIRS_TOGETHER = 50_000
 
 
 def _round(c: Column, scale: int, precision: int = 28) -> Column:
@@ -143,14 +146,14 @@ def revenue_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_receipts_estimate(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct receipts per store and sale day (HyperLogLog++).
+def daily_receipts_estimate(lines: DataFrame, log2_cells: int = 14) -> DataFrame:
+    """Estimated distinct receipts per store and day.
 
-    Each group keeps a fixed-size sketch, so the cost does not grow with the
-    number of receipts; ``rsd`` is the relative standard deviation.
+    One sketch per group, merged across tasks; small groups are counted
+    exactly, and the error of large ones is about 1 % with 2^14 cells.
     """
     return lines.groupBy("store_id", parse_day_first("delivery_date").alias("sale_date")).agg(
-        F.approx_count_distinct("receipt_id", rsd).cast("double").alias("n_receipts_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("receipt_id", F.lit(log2_cells))).cast("double").alias("n_receipts_est")
     )
 
 
@@ -158,10 +161,9 @@ def unit_base_prices(lines: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """Revenue per base unit for each product and unit label.
 
     A line's quantity is scaled by the pack factor of its unit label (exact
-    match, case and blanks included). The factor list is a small dimension:
-    it is broadcast after its size is checked.
+    match, case and blanks included).
     """
-    factors = broadcast_if_small(unit_factors.select("unit", "factor"))
+    factors = unit_factors.select("unit", "factor")
     joined = lines.join(factors, "unit", "left")
     return (
         joined.groupBy("product_id", "unit")
@@ -254,11 +256,9 @@ def revenue_by_region(web: DataFrame, postal_codes: DataFrame) -> DataFrame:
     """Revenue, lines and distinct orders per region of the delivery postal code.
 
     A code listed for several places is first reduced to one region (the
-    smallest), so each line is counted once. The reduced dimension is joined
-    as a broadcast when its size allows.
+    smallest), so each line is counted once. 
     """
     regions = postal_codes.groupBy("postal_code").agg(F.min("region").alias("region"))
-    regions = broadcast_if_small(regions)
     return (
         web.join(regions, "postal_code", "left")
         .groupBy("region")
@@ -293,7 +293,13 @@ def channel_join(store: DataFrame, web: DataFrame) -> DataFrame:
         calendar_day("order_date").alias("order_date"),
         (F.col("quantity") * F.col("unit_price")).alias("web_revenue"),
     )
-    return s.join(w, "_key").select("delivery_date", "product_id", "order_date", "store_revenue", "web_revenue")
+    # A product with very many pairs is cut: its store lines are dealt to parts, its web lines go to each part.
+    pairs = s.groupBy("_key").agg(F.count(F.lit(1)).alias("_s")).join(w.groupBy("_key").agg(F.count(F.lit(1)).alias("_w")), "_key")
+    parts = pairs.select("_key", F.ceil(F.col("_s") * F.col("_w") / PAIRS_TOGETHER).cast("int").alias("_parts")).where("_parts > 1")
+    n = F.coalesce("_parts", F.lit(1))
+    s = s.join(parts, "_key", "left").withColumn("_part", F.pmod(F.xxhash64("delivery_date", "product_id", "store_revenue"), n))
+    w = w.join(parts, "_key", "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), n.cast("bigint") - 1)))
+    return s.join(w, ["_key", "_part"]).select("delivery_date", "product_id", "order_date", "store_revenue", "web_revenue")
 
 
 def channel_daily_comparison(store: DataFrame, web: DataFrame) -> DataFrame:

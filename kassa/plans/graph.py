@@ -64,7 +64,7 @@ FROM e e1 JOIN e e2 ON e1.dst = e2.src JOIN e e3 ON e2.dst = e3.src
 
 def graph_friend_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-edge walks with at least two exact ``friend`` edges."""
-    return graph.filter_walks(graph_paths(spark, data_dir), "friend", 2)
+    return graph.walks_with(build_member_graph(spark, data_dir)[0].edges, "friend")
 
 
 GRAPH_FRIEND_PATHS_SQL = f"""
@@ -116,7 +116,7 @@ def member_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     save_table(g.edges, f"{db}.edges")
     saved = graph.Graph(g.vertices, spark.table(f"{db}.edges"))
     save_table(graph.count_edges(saved, "follow"), f"{db}.follow_count")
-    save_table(graph.filter_walks(graph.three_edge_walks(saved.edges), "friend", 2), f"{db}.friend_chains")
+    save_table(graph.walks_with(saved.edges, "friend"), f"{db}.friend_chains")
     ranks = graph.pagerank(saved, PAGERANK_RESET, PAGERANK_ROUNDS).select("id", "pagerank")
     deg = graph.in_degrees(saved)
     summary = (
@@ -149,3 +149,17 @@ def _pagerank_sql(rounds: int, reset: float) -> str:
 
 
 GRAPH_PAGERANK_SQL = _pagerank_sql(PAGERANK_ROUNDS, PAGERANK_RESET)
+
+
+def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of members joined by exact ``friend`` links, directly or through others.
+
+    One row per member: ``id``, ``circle_id`` (the smallest member id of the
+    circle) and ``n_members``.
+    """
+    g, _ = build_member_graph(spark, data_dir)
+    circles = graph.connected_components(g.edges.where(F.col("relationship") == "friend"))
+    members = g.vertices.select("id").join(circles.withColumnRenamed("node", "id"), "id", "left")
+    members = members.select("id", F.coalesce("component", "id").alias("circle_id"))
+    sizes = members.groupBy("circle_id").agg(F.count(F.lit(1)).alias("n_members"))
+    return members.join(sizes, "circle_id").select("id", "circle_id", "n_members")

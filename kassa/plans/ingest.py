@@ -117,6 +117,7 @@ def store_clean_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     save_table(read_table(spark, data_dir, "store_lines"), table)
     cleaned, audit = clean_store_table(spark, table)
     save_table(audit, f"{db}.clean_audit")
+    save_table(audit.agg(F.sum("n_rows").alias("n_total")), f"{db}.clean_audit_total")
     return cleaned
 
 
@@ -210,7 +211,8 @@ def upsert_keyed(
         current = None
     merged = versions.upsert(current, inc, keys, version)
     staging = job_folder(spark, "upsert_staging")
-    merged.write.mode("overwrite").partitionBy("_range").parquet(staging)
+    # A range is written by a few tasks, not by all.
+    merged.repartition("_range", F.pmod(F.xxhash64(*keys), F.lit(4))).write.partitionBy("_range").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

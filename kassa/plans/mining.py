@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from kassa.functions.text import format_itemset, format_rule, format_sequence
 from kassa.operators import baskets, mining
 from kassa.plans.store_reports import CLEAN_STORE_SQL, clean_store_lines
+from kassa.sources.catalog import save_table
 from kassa.sources.tables import read_table
+from kassa.sources.workspace import job_database, job_folder
 
 # Parameters of the store basket analysis.
 STORE_MIN_SUPPORT = 0.02
@@ -186,6 +188,41 @@ def rule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Whole jobs that save their tables ----------------------------------------------
+
+
+def _saved(spark: SparkSession, database: str, **tables: DataFrame) -> list[DataFrame]:
+    return [spark.table(save_table(df, f"{database}.{name}")) for name, df in tables.items()]
+
+
+def store_basket_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the store baskets: saves ``baskets``, ``itemsets``, ``rules`` and ``predictions``; returns the rules."""
+    database = job_database(spark, "store_mining", job_folder(spark, "store_basket_mining"))
+    (found,) = _saved(spark, database, baskets=store_baskets(spark, data_dir))
+    model = mining.fit(found, STORE_MIN_SUPPORT, STORE_MIN_CONFIDENCE)
+    _, rules = _saved(spark, database, itemsets=mining.itemsets(model), rules=mining.rules(model))
+    _saved(spark, database, predictions=mining.predict(found, rules, ["receipt_id"]))
+    return rules
+
+
+def online_basket_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the online baskets: saves ``itemsets``, with the number of baskets on each row, and ``rules``; returns the itemsets."""
+    database = job_database(spark, "online_mining", job_folder(spark, "online_basket_mining"))
+    (found,) = _saved(spark, database, baskets=online_baskets(spark, data_dir))
+    model = mining.fit(found, ONLINE_MIN_SUPPORT, ONLINE_MIN_CONFIDENCE)
+    itemsets = mining.itemsets(model).withColumn("n_baskets", F.lit(found.count()).cast("bigint"))
+    rules = mining.rules(model).select("antecedent", "consequent", "confidence")
+    return _saved(spark, database, itemsets=itemsets, rules=rules)[0]
+
+
+def rule_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the product rule network: saves ``rules_flat``, ``nodes`` and ``edges``; returns the edges with their confidence."""
+    database = job_database(spark, "rule_network", job_folder(spark, "rule_network_job"))
+    (flat,) = _saved(spark, database, rules_flat=rules_flat(spark, data_dir))
+    nodes, edges = mining.rule_network(flat, NETWORK_CF)
+    return _saved(spark, database, nodes=nodes, edges=edges)[1]
+
+
 # Web customers ----------------------------------------------------------------
 
 

@@ -7,9 +7,12 @@ tables; the tests run it in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kassa.operators import cleaning, reports
+from kassa.sources.catalog import save_table
 from kassa.sources.tables import read_table
+from kassa.sources.workspace import job_database, job_folder
 
 # Cleaned store lines in SQL: a code, and none of the out-of-scope prefixes.
 CLEAN_STORE_SQL = """
@@ -169,8 +172,11 @@ SELECT c.source, cols.column_name, cols.data_type, c.n_rows FROM c CROSS JOIN co
 
 def store_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store lines whose delivery date is missing or not a real dd.MM.yyyy day."""
-    _, quarantined = cleaning.split_by_date(read_table(spark, data_dir, "store_lines"))
-    return quarantined
+    valid, quarantined = cleaning.split_by_date(read_table(spark, data_dir, "store_lines"))
+    database = job_database(spark, "store_dates", job_folder(spark, "store_date_quarantine"))
+    save_table(valid, f"{database}.store_lines_dated")
+    save_table(quarantined, f"{database}.store_lines_quarantine")
+    return spark.table(f"{database}.store_lines_quarantine")
 
 
 STORE_DATE_QUARANTINE_SQL = f"SELECT * FROM store_lines WHERE ({SALE_DATE_SQL}) IS NULL"
@@ -310,3 +316,25 @@ def daily_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from kassa.operators import forecast
 
     return forecast.weekday_profile_forecast(reports.daily_units(clean_store_lines(spark, data_dir)))
+
+
+def store_price_outliers(spark: SparkSession, data_dir: str, factor: int = 50) -> DataFrame:
+    """Store lines priced at ``factor`` times their product's median price or more.
+
+    The export sometimes books a price 1000 times too high. Of two middle
+    prices the lower one is the median; it is added as ``typical_price``.
+    """
+    lines = read_table(spark, data_dir, "store_lines")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gross_price)").cast("decimal(18,2)")
+    typical = lines.where("gross_price IS NOT NULL").groupBy("product_id").agg(median.alias("typical_price"))
+    typical = typical.where("typical_price > 0")
+    flagged = lines.join(typical, "product_id").where(F.col("gross_price") >= factor * F.col("typical_price"))
+    return flagged.select(*lines.columns, "typical_price")
+
+
+STORE_PRICE_OUTLIERS_SQL = """
+SELECT s.*, t.typical_price FROM store_lines s JOIN (
+  SELECT product_id, quantile_disc(gross_price, 0.5) AS typical_price
+  FROM store_lines WHERE gross_price IS NOT NULL GROUP BY product_id) t USING (product_id)
+WHERE t.typical_price > 0 AND s.gross_price >= 50 * t.typical_price
+"""

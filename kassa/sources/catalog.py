@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from kassa.sources.workspace import job_folder
+
+
+def save_table(df: DataFrame, name: str) -> str:
+    """Save ``df`` as table ``name``, replacing any earlier content.
 
-def save_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> str:
-    """Save ``df`` as table ``name``, replacing any earlier content."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    The rows are written to a new folder first, then the name is pointed at it.
+    So ``df`` may read the table that it replaces, a reader never sees half a
+    table, and a run that stopped midway leaves nothing that a new run trips
+    over. Earlier folders stay until the shared storage is cleaned.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, "tables/" + name.replace(".", "/"))
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, "parquet", df.schema)
     return name
 
 
@@ -21,21 +28,5 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> str:
-    """Replace table ``name`` by ``df``, which may itself read ``name``.
-
-    Spark cannot overwrite a table while reading it, so the new content is
-    written to a staging table first. Then the old table is renamed to a
-    backup, the staging table takes the name, and the backup is dropped. The
-    swap is two catalog renames, not one atomic step: a reader in between can
-    miss the table for that moment, but after the call the name always holds
-    exactly the new rows.
-    """
-    staging = f"{name}__staging"
-    backup = f"{name}__backup"
-    save_table(df, staging)
-    spark.sql(f"DROP TABLE IF EXISTS {backup}")
-    if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {backup}")
-    return name
+    """Replace table ``name`` by ``df``, which may itself read ``name``."""
+    return save_table(df, name)

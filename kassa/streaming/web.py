@@ -223,29 +223,27 @@ def order_predictions(
     rules: DataFrame,
     table_path: str,
     checkpoint: str,
-    order_horizon_days: int = 41,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Suggested products per web order, refreshed as the order's lines arrive.
 
-    ``rules`` are mined before the stream starts and persisted. The stream
-    keeps the set of products per order (state dropped once the order date
-    is ``order_horizon_days`` behind the watermark); each micro-batch scores
-    the orders it changed with the rules and merges them into
-    ``table_path`` by order, later batches replacing earlier ones.
+    ``rules`` are mined before the stream starts and persisted. The products
+    of every order are kept in a table beside ``table_path``, which each
+    micro-batch is merged into, so a line counts however late it arrives. The
+    orders that a batch touches are scored anew; a replayed batch changes nothing.
     """
     spark = stream.sparkSession
-    items = (
-        stream.filter(F.col("product_id").isNotNull())
-        .withColumn("_event", F.col("order_date").cast("timestamp"))
-        .withWatermark("_event", f"{order_horizon_days} days")
-        .groupBy("order_id", "_event")
-        .agg(F.collect_set("product_id").alias("items"))
-    )
+    items_path = table_path.rstrip("/") + "_items"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.select("order_id", F.array_sort("items").alias("items"))
-        scored = mining.predict(orders, rules, ["order_id"]).withColumn("_batch", F.lit(batch_id))
-        loading.upsert_keyed(spark, scored, table_path, ["order_id"], "_batch", "order_id")
+        items = batch.where("product_id IS NOT NULL").select("order_id", "product_id", F.lit(0).alias("_version")).distinct()
+        items = items.persist()
+        if not items.isEmpty():
+            stored = loading.upsert_keyed(spark, items, items_path, ["order_id", "product_id"], "_version", "order_id")
+            orders = stored.join(items.select("order_id").distinct(), "order_id", "left_semi")
+            orders = orders.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+            scored = mining.predict(orders, rules, ["order_id"]).withColumn("_batch", F.lit(batch_id))
+            loading.upsert_keyed(spark, scored, table_path, ["order_id"], "_batch", "order_id")
+        items.unpersist()
 
-    return _start(items.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)

@@ -10,29 +10,32 @@ def _itemset_rows(df):
     return Counter((tuple(r["items"]), r["freq"]) for r in df.collect())
 
 
-def test_toy_baskets_itemsets_rules_predictions(spark):
-    # Six small made-up baskets: each letter is an item.
-    lines = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z", "x z y r q t p"]
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, line string")
-    b = baskets.parse_text_baskets(df)
-    model = mining.fit(b, 0.2, 0.4)
-    sets = mining.itemsets(model).collect()
-    assert len(sets) == 54
-    sizes = Counter(len(r["items"]) for r in sets)
-    assert [sizes[k] for k in range(1, 6)] == [8, 18, 17, 9, 2]
-    rules = mining.rules(model).collect()
-    assert len(rules) == 133
-    assert sum(1 for r in rules if r["confidence"] == 1.0) == 85
-    assert sum(1 for r in rules if abs(r["confidence"] - 0.4) < 1e-12) == 4
-    preds = {r["line_id"]: "".join(r["prediction"]) for r in mining.predict(b, mining.rules(model), ["line_id"]).collect()}
-    assert [preds[i] for i in range(6)] == ["qstxy", "pqr", "pqtyz", "pr", "pqrstxy", "s"]
-
-
-def test_toy_sequences(spark):
-    seqs = [[["a", "b"], ["c"]], [["a"], ["b", "c"], ["a", "b"]], [["a", "b"], ["e"]], [["f"]]]
+def test_small_baskets_match_brute_force(spark):
+    # Made up for the test: shopping lists of a farm shop.
+    lines = ["hay salt oats", "salt oats twine", "hay oats", "", "twine  salt oats hay", "rope", "oats salt salt"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = baskets.parse_text_baskets(df)
+    model = mining.fit(found, 0.25, 0.5)
+    plain = [sorted(set(line.split())) for line in lines]
+    sets = bruteforce.frequent_itemsets(plain, 0.25)
+    rules = bruteforce.association_rules(sets, 0.5, len(lines))
+    assert _itemset_rows(mining.itemsets(model)) == Counter(sets.items()) and len(sets) > 6
+    preds = {r["line_id"]: tuple(r["prediction"]) for r in mining.predict(found, mining.rules(model), ["line_id"]).collect()}
+    assert [preds[i] for i in range(len(lines))] == bruteforce.predictions(plain, rules)
+
+
+def test_small_sequences_match_brute_force(spark):
+    # Made up for the test: orders of four customers.
+    seqs = [[["hay"], ["oats", "salt"]], [["hay", "salt"], ["oats"]], [["rope"]], [["hay"], ["salt"], ["oats"], ["hay"]]]
     df = spark.createDataFrame([(s,) for s in seqs], "sequence array<array<string>>")
     got = {tuple(tuple(x) for x in r["sequence"]): r["freq"] for r in mining.sequential_patterns(df, 0.5, 5).collect()}
-    assert got == {(("a",),): 3, (("b",),): 3, (("c",),): 2, (("a", "b"),): 3, (("a",), ("c",)): 2}
+    assert got == dict(bruteforce.sequential_patterns(seqs, 0.5, 5)) and len(got) > 3
+
+
+def test_saved_rule_network_equals_its_parts(spark, sf001):
+    edges = jobs.rule_network_job(spark, sf001)
+    flat = jobs.rules_flat(spark, sf001).where("confidence > 0.02").select("lhs_item0", "rhs_item0", "confidence")
+    assert Counter(map(tuple, edges.collect())) == Counter(map(tuple, flat.collect()))
 
 
 def _store_baskets(con):
