@@ -179,3 +179,16 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, docs, empty):
     assert total[0] > total[1]
     assert maxent.score_texts(docs).count() == len(ROWS)
     assert maxent.score_texts(empty).count() == 0
+
+
+def test_line_hashes_are_majorities_of_word_hashes(spark):
+    words = [f"w{i}" for i in range(40_000)]
+    texts = ["one", "one two", "a b c d e f g h", " ".join(words[:500]), " ".join(words[:16_383])]
+    frame = spark.createDataFrame(list(enumerate([*texts, "x " + texts[3] + " x", " ".join(words)])), "at int, norm string")
+    found = {r["at"]: r["sim"] for r in lines.line_hashes(frame, ["at"]).collect()}
+    each = frame.where("at < 5").selectExpr("at", "explode(split(norm, ' ')) word").selectExpr("at", "xxhash64(word) hash").collect()
+    for at in range(5):
+        hashes = [r["hash"] & (2**64 - 1) for r in each if r["at"] == at]
+        wanted = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert found[at] & (2**64 - 1) == wanted
+    assert (found[3] ^ found[5]).bit_count() <= 8 and len(found) == 7
