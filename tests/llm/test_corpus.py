@@ -141,6 +141,13 @@ def test_fuzzy_lines(docs, empty, spark):
     assert lines.dedup_lines(empty).count() == 0
 
 
+def test_lines_that_differ_in_numbers_signs_or_vowel_marks_stay(spark):
+    # Made up for the test: rows of tables, and two Hindi words with the same consonants.
+    texts = ["Invoice 1001: 250\nInvoice 77: 9", "-5\n+5\n5 %", "\u0915\u093f\n\u0915\u0940", "invoice  1001: 250 "]
+    cut = lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {**dict(enumerate(texts)), 3: ""}
+
+
 def test_leaks(docs, empty, spark):
     item = LONG.split()[500:530]
     item[7] = "other"
