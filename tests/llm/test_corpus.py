@@ -18,6 +18,15 @@ def prose(seed, n):
     return " ".join(random.Random(seed).choices(WORDS, k=n))
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 LONG = prose(1, 3000)
 # Made up for the tests: missing values, repeats, near copies and a clashing column.
 ROWS = [
@@ -148,6 +157,26 @@ def test_lines_that_differ_in_numbers_signs_or_vowel_marks_stay(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {**dict(enumerate(texts)), 3: ""}
 
 
+@pytest.mark.parametrize("common", ["", prose(300, 9) + " "])
+def test_similar_lines_are_found_among_many_alike(spark, common):
+    # Made up for the test: lines of 8 to 20 words, with or without a common beginning, and copies with one other word.
+    first = [common + prose(400 + i, 8 + i % 13) for i in range(80)]
+    copies = []
+    for i, line in enumerate(first):
+        words = line.split(" ")
+        words[-1 - i % 8] = "xyz"
+        copies.append(" ".join(words))
+    rows = list(enumerate([*first, *copies, "Contents", "Contemts"]))
+    kept = {r.doc_id for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''").collect()}
+    group = list(range(len(rows)))
+    for i, a in rows:
+        for j, b in rows[:i]:
+            if group[i] != group[j] and edits(a.lower(), b.lower()) <= 0.2 * max(len(a), len(b)):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert kept == set(group) and len(kept) < 100
+
+
 def test_leaks(docs, empty, spark):
     item = LONG.split()[500:530]
     item[7] = "other"
