@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import graph
+from kassa.operators import graph, patterns
 from kassa.sources.catalog import save_table
 from kassa.sources.tables import read_table
 from kassa.sources.workspace import job_database, job_folder
@@ -163,3 +163,26 @@ def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     members = members.select("id", F.coalesce("component", "id").alias("circle_id"))
     sizes = members.groupBy("circle_id").agg(F.count(F.lit(1)).alias("n_members"))
     return members.join(sizes, "circle_id").select("id", "circle_id", "n_members")
+
+
+def graph_pattern_search(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: patterns.Pattern = patterns.TRIANGLE,
+    relationship: str = "friend",
+    at_least: int = 2,
+) -> DataFrame:
+    """Places in the member graph that match ``pattern``, with ``at_least`` so many edges of exactly ``relationship``."""
+    g, _ = build_member_graph(spark, data_dir)
+    return patterns.find_pattern(g.edges, pattern, F.col("relationship") == relationship, at_least)
+
+
+# Triangles a -> b -> c, a -> c with two friend links or more.
+GRAPH_PATTERN_SEARCH_SQL = f"""
+WITH e AS ({MEMBER_EDGES_SQL})
+SELECT ab.src AS a, ab.dst AS b, bc.dst AS c,
+       ab.relationship AS ab_rel, bc.relationship AS bc_rel, ac.relationship AS ac_rel
+FROM e ab JOIN e bc ON ab.dst = bc.src JOIN e ac ON ac.src = ab.src AND ac.dst = bc.dst
+WHERE (coalesce(ab.relationship = 'friend', false)::INT + coalesce(bc.relationship = 'friend', false)::INT
+       + coalesce(ac.relationship = 'friend', false)::INT) >= 2
+"""
