@@ -81,11 +81,6 @@ def assert_clean(
     return result
 
 
-def with_date_validity(df: DataFrame, column: str = "delivery_date") -> DataFrame:
-    """Add ``_valid_date``: whether ``column`` is a real ``dd.MM.yyyy`` day."""
-    return df.withColumn("_valid_date", parse_day_first(column).isNotNull())
-
-
 def split_by_date(df: DataFrame, column: str = "delivery_date") -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantined)``: rows with and without a real ``dd.MM.yyyy`` date."""
     d = parse_day_first(column)

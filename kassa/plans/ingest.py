@@ -97,15 +97,14 @@ def clean_store_table(spark: SparkSession, table: str) -> tuple[DataFrame, DataF
     """Replace store table ``table`` by its cleaned copy.
 
     Before the swap the raw rows are audited in one pass (total, per
-    excluded prefix, missing codes, kept). After it the table is checked to
+    excluded prefix, missing codes, kept), and the cleaned copy is checked to
     hold no excluded line; the check raises otherwise. Returns the cleaned
     table and the audit. Rerunning on cleaned data changes nothing.
     """
     raw = spark.table(table)
     audit = cleaning.prefix_audit(raw)
     audit_rows = audit.collect()
-    replace_table(spark, cleaning.exclude_prefixes(raw), table)
-    cleaning.assert_clean(spark.table(table))
+    replace_table(spark, cleaning.exclude_prefixes(raw), table, cleaning.assert_clean)
     return spark.table(table), spark.createDataFrame(audit_rows, audit.schema)
 
 

@@ -1,10 +1,12 @@
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from kassa.operators import baskets
-from kassa.sources import files, schemas
+from kassa.operators import baskets, cleaning
+from kassa.plans import ingest
+from kassa.sources import catalog, files, schemas
 from kassa.sources.catalog import replace_table, save_table
 from kassa.sources.workspace import job_database, job_folder
 
@@ -36,7 +38,67 @@ def test_replace_table_swaps_content(spark):
     assert sorted(r["id"] for r in spark.table(name).collect()) == [0, 2, 4, 6, 8]
     replace_table(spark, spark.table(name).filter("id % 2 = 0"), name)
     assert spark.table(name).count() == 5
-    assert not spark.catalog.tableExists(f"{name}__staging") and not spark.catalog.tableExists(f"{name}__backup")
+    assert [t.name for t in spark.catalog.listTables(db)] == ["t"]
+    save_table(spark.table(name).filter("id > 4"), name)
+    assert sorted(r["id"] for r in spark.table(name).collect()) == [6, 8]
+    save_table(spark.createDataFrame([("x",)], "other string"), name)
+    assert spark.table(name).first()["other"] == "x"
+
+
+class Stopped(Exception):
+    pass
+
+
+CATALOG_STEPS = ("_write", "_create", "_location", "_point")
+
+
+@pytest.mark.parametrize("stop_after", range(1, 8))
+def test_a_stopped_replacement_leaves_a_whole_table(spark, monkeypatch, stop_after):
+    name = job_database(spark, "test_stop", job_folder(spark, "test_stop")) + ".sales"
+    rows = [(*ROWS[0][:2], code, *ROWS[0][3:]) for code in ("GAR1", "BT7", "GAR2", None, "GAR2")]
+    save_table(spark.createDataFrame(rows, schemas.STORE_LINES), name)
+    old, new = ["BT7", "GAR1", "GAR2", "GAR2", "None"], ["GAR1", "GAR2", "GAR2"]
+    done = 0
+
+    def stopping(step):
+        def run(*args):
+            nonlocal done
+            result = step(*args)
+            done += 1
+            if done == stop_after:
+                raise Stopped
+            return result
+
+        return run
+
+    # The steps are writing, creating and dropping tables, the check, and pointing the name to the new rows.
+    with monkeypatch.context() as m:
+        for step in CATALOG_STEPS:
+            m.setattr(catalog, step, stopping(getattr(catalog, step)))
+        m.setattr(cleaning, "assert_clean", stopping(cleaning.assert_clean))
+        try:
+            ingest.clean_store_table(spark, name)
+        except Stopped:
+            pass
+    held = sorted(str(r["product_id"]) for r in spark.table(name).collect())
+    assert held == (new if stop_after >= 6 else old)
+    ingest.clean_store_table(spark, name)
+    assert sorted(r["product_id"] for r in spark.table(name).collect()) == new
+    assert [t.name for t in spark.catalog.listTables(name.split(".")[0])] == ["sales"]
+
+
+def test_a_failed_check_leaves_the_table(spark):
+    name = job_database(spark, "test_check", job_folder(spark, "test_check")) + ".t"
+    save_table(spark.range(4), name)
+
+    def refuse(df):
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        replace_table(spark, spark.range(1), name, refuse)
+    with pytest.raises(ValueError, match="columns"):
+        replace_table(spark, spark.range(1).toDF("other"), name)
+    assert spark.table(name).count() == 4
 
 
 def test_export_has_exactly_n_files(spark):
