@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from kassa.functions.codes import OUT_OF_SCOPE_PREFIXES, has_prefix, in_scope
+from kassa.functions.codes import OUT_OF_SCOPE_PREFIXES, has_prefix, in_scope, plain_number
 from kassa.functions.dates import calendar_day, parse_day_first
 from kassa.functions.text import format_itemset, format_rule, format_sequence
 
@@ -8,6 +8,7 @@ __all__ = [
     "OUT_OF_SCOPE_PREFIXES",
     "has_prefix",
     "in_scope",
+    "plain_number",
     "calendar_day",
     "parse_day_first",
     "format_itemset",

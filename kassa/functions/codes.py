@@ -40,3 +40,12 @@ def in_scope(code: str | Column, prefixes: Sequence[str] = OUT_OF_SCOPE_PREFIXES
     if not prefixes:
         return c.isNotNull()
     return c.isNotNull() & reduce(lambda a, b: a & b, [~c.startswith(p) for p in prefixes])
+
+
+def plain_number(number: str | Column) -> Column:
+    """A supplier's product number without leading zeros, if it is made of digits only.
+
+    The exports pad some of these numbers and not others, so ``007`` and ``7`` are one.
+    """
+    c = _col(number)
+    return F.when(c.rlike(r"^[0-9]+\z"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)

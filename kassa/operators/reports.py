@@ -136,6 +136,24 @@ def daily_product_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(lines: DataFrame, factor: int = 10, min_days: int = 10) -> DataFrame:
+    """Days whose revenue of a product is at least ``factor`` times the median of that weekday.
+
+    The lines are summed to one row per product and day first. A weekday's days
+    are few however many lines there are, so their median is taken exactly; of
+    two middle ones it is the lower. Lines without a price or a real date are left
+    out, and so are medians of zero or less or of fewer than ``min_days`` days.
+    """
+    days = lines.where("gross_price IS NOT NULL").groupBy("product_id", parse_day_first("delivery_date").alias("sale_date"))
+    days = days.agg(F.sum("gross_price").cast("decimal(28,2)").alias("revenue")).where("sale_date IS NOT NULL")
+    days = days.withColumn("_weekday", F.dayofweek("sale_date"))
+    usual = days.groupBy("product_id", "_weekday").agg(F.array_sort(F.collect_list("revenue")).alias("_all"))
+    usual = usual.select("product_id", "_weekday", F.size("_all").cast("bigint").alias("n_days"), F.expr("_all[(size(_all) - 1) div 2]").alias("usual_revenue"))
+    found = days.join(usual.where((F.col("n_days") >= min_days) & (F.col("usual_revenue") > 0)), ["product_id", "_weekday"])
+    found = found.where(F.col("revenue") >= factor * F.col("usual_revenue"))
+    return found.select("product_id", "sale_date", "revenue", "usual_revenue", "n_days")
+
+
 def revenue_audit(lines: DataFrame) -> DataFrame:
     """One row: grand total of prices, distinct products and store names, line count."""
     return lines.agg(
@@ -327,3 +345,33 @@ def channel_daily_comparison(store: DataFrame, web: DataFrame) -> DataFrame:
         F.coalesce(F.col("store_revenue").cast("decimal(38,5)"), zero).alias("store_revenue"),
         F.coalesce(F.col("web_revenue").cast("decimal(38,5)"), zero).alias("web_revenue"),
     )
+
+
+def monthly_sales(store: DataFrame, web: DataFrame) -> DataFrame:
+    """Revenue and number of sales per month: of each store, the web shop and both together.
+
+    Each comes with the revenue of the same month a year earlier. Receipts and
+    orders are brought to one row each before months are summed, so a busy store
+    is added up in many tasks. Store lines without a real date are left out.
+    """
+    store = store.select(
+        F.lit("store").alias("channel"), "store_id", F.trunc(parse_day_first("delivery_date"), "month").alias("month"),
+        F.col("receipt_id").alias("_sale"), F.col("gross_price").alias("_revenue"),
+    ).where("month IS NOT NULL")
+    web = web.select(
+        F.lit("web").alias("channel"), F.lit(None).cast("string").alias("store_id"), F.trunc(calendar_day("order_date"), "month").alias("month"),
+        F.col("order_id").alias("_sale"), F.col("line_revenue").alias("_revenue"),
+    )
+    sales = store.unionByName(web).groupBy("channel", "store_id", "month", "_sale").agg(F.sum("_revenue").alias("_revenue"))
+    revenue = F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue")
+    months = sales.groupBy("channel", "store_id", "month").agg(revenue, F.count(F.lit(1)).alias("n_sales"))
+    whole = months.groupBy("month").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("n_sales").alias("n_sales"))
+    months = months.unionByName(whole.withColumn("channel", F.lit("all")).withColumn("store_id", F.lit(None).cast("string")))
+    earlier = months.select(
+        F.col("channel").alias("_channel"), F.col("store_id").alias("_store"), F.add_months("month", 12).alias("_month"),
+        F.col("revenue").alias("previous_revenue"),
+    )
+    same = (F.col("channel") == F.col("_channel")) & F.col("store_id").eqNullSafe(F.col("_store")) & (F.col("month") == F.col("_month"))
+    growth = F.when(F.col("previous_revenue") != 0, F.col("revenue").cast("double") / F.col("previous_revenue").cast("double") - 1)
+    joined = months.join(earlier, same, "left").withColumn("growth", growth)
+    return joined.select("channel", "store_id", "month", "revenue", "n_sales", "previous_revenue", "growth")

@@ -338,3 +338,25 @@ SELECT s.*, t.typical_price FROM store_lines s JOIN (
   FROM store_lines WHERE gross_price IS NOT NULL GROUP BY product_id) t USING (product_id)
 WHERE t.typical_price > 0 AND s.gross_price >= 50 * t.typical_price
 """
+
+
+def unusual_bookings(spark: SparkSession, data_dir: str, factor: int = 10, min_days: int = 10) -> DataFrame:
+    """Days on which a product earned ``factor`` times its usual revenue for that weekday, or more.
+
+    The usual revenue is the median over all such weekdays with sales, of which
+    there must be ``min_days``.
+    """
+    return reports.unusual_days(clean_store_lines(spark, data_dir), factor, min_days)
+
+
+UNUSUAL_BOOKINGS_SQL = f"""
+WITH d AS (
+  SELECT product_id, {SALE_DATE_SQL} AS sale_date, sum(gross_price)::DECIMAL(28,2) AS revenue
+  FROM ({CLEAN_STORE_SQL}) WHERE gross_price IS NOT NULL AND ({SALE_DATE_SQL}) IS NOT NULL GROUP BY ALL),
+u AS (
+  SELECT product_id, dayofweek(sale_date) AS weekday, quantile_disc(revenue, 0.5) AS usual_revenue, count(*) AS n_days
+  FROM d GROUP BY ALL)
+SELECT product_id, sale_date, revenue, usual_revenue, n_days::BIGINT AS n_days
+FROM d JOIN u USING (product_id)
+WHERE weekday = dayofweek(sale_date) AND usual_revenue > 0 AND n_days >= 10 AND revenue >= 10 * usual_revenue
+"""
