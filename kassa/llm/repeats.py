@@ -31,7 +31,7 @@ CHUNK_BYTES = 2 << 20
 
 
 def anchored_runs(hasher: Hasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``anchor, row, start, end``: runs of strings (by first byte) that share an anchor's place."""
+    """``anchor, row, start, end, places``: runs of strings (by first byte) with the same anchor, and its places in them."""
     found = []
     for base in range(0, max(len(data) - LENGTH + 1, 0), 1 << 20):
         part = data[base : base + (1 << 20) + LENGTH - 1]
@@ -50,10 +50,14 @@ def anchored_runs(hasher: Hasher, data: np.ndarray, offsets: np.ndarray) -> tupl
         inside = starts + LENGTH <= offsets[rows + 1]
         at, starts, rows = at[inside], starts[inside], rows[inside]
         if len(at):
-            cut = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (rows[1:] != rows[:-1])]))
-            found.append((hashes[at[cut]].view(np.int64), rows[cut], starts[cut], np.append(starts[cut[1:] - 1], starts[-1]) + 1))
+            anchors = hashes[at].view(np.int64)
+            # In a text that repeats a character, one anchor goes on from place to place.
+            cut = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
+            moved = np.cumsum(np.concatenate([[True], at[1:] != at[:-1]]))
+            last = np.append(cut[1:], len(at)) - 1
+            found.append((anchors[cut], rows[cut], starts[cut], starts[last] + 1, moved[last] - moved[cut] + 1))
     if not found:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -113,15 +117,22 @@ def first_places(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
+    """Each text's anchors, once, with the number of their places in it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
             versions = batch.column(0).to_numpy()
             for row, data, offsets in text_slices(batch.column(1)):
-                anchors, rows, _, _ = anchored_runs(hasher, data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(versions[row + rows])], names=["anchor", "version"])
+                anchors, rows, _, _, places = anchored_runs(hasher, data, offsets)
+                order = np.lexsort((anchors, rows))
+                anchors, rows = anchors[order], rows[order]
+                cut = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])[: len(rows)])
+                places = np.add.reduceat(places[order], cut) if len(cut) else places
+                columns = [pa.array(anchors[cut]), pa.array(versions[row + rows[cut]]), pa.array(places)]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "version", "places"])
 
-    return texts.mapInArrow(run, "anchor bigint, version bigint")
+    return texts.mapInArrow(run, "anchor bigint, version bigint, places bigint")
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -148,7 +159,7 @@ def _contexts(rows: DataFrame) -> DataFrame:
                 known, n = wanted.field("anchor").to_numpy(), wanted.field("n").to_numpy()
                 order = np.argsort(known)
                 known, n = known[order], n[order]
-                anchors, _, starts, ends = anchored_runs(hasher, data, np.array([0, len(data)]))
+                anchors, _, starts, ends, _ = anchored_runs(hasher, data, np.array([0, len(data)]))
                 at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
                 hit = np.flatnonzero(known[at] == anchors)
                 raw = data.tobytes()
@@ -236,8 +247,8 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Data
     # Equal texts are one from here on: later owners lose everything.
     owners = rows.where(F.octet_length("text") >= LENGTH).groupBy("version").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("owners"))
     anchors = _anchors(rows.select("version", "text"))
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = anchors.join(shared, "anchor").groupBy("version").agg(F.collect_set(F.struct("anchor", "n")).alias("anchors"))
+    shared = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
+    wanted = anchors.select("anchor", "version").join(shared, "anchor").groupBy("version").agg(F.collect_set(F.struct("anchor", "n")).alias("anchors"))
     packed = _packed(rows)
     first = packed.join(owners.join(wanted, "version"), "version").where("id = first_id").dropDuplicates(["version"])
     _repeats(_contexts(first.select("id", "version", "packed", "anchors"))).write.parquet(f"{folder}/finds")

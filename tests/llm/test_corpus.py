@@ -202,6 +202,12 @@ def test_repeats_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_one_character_repeated_for_long(spark):
+    # Made up for the test: long runs of one character or word, which repeat within themselves and elsewhere.
+    docs = spark.createDataFrame([(1, "a" * 300_000), (2, "b" + "a" * 150), (3, "no " * 60_000)], "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == {1: b"a", 2: b"b", 3: b"no "}
+
+
 @pytest.mark.parametrize("text", [b"a" * 400 + b"\0", b"ab" * 150 + b"\0", bytes(random.Random(5).choices(b"abc", k=900)) + b"\0"])
 def test_suffix_array_is_sorted(text):
     order = repeats.suffix_array(np.frombuffer(text, np.uint8)).tolist()
