@@ -2,7 +2,7 @@
 
 A string of 100 bytes is looked for everywhere, in all documents. To bring equal
 strings together without sorting the whole corpus in one place, each string is
-known by an anchor: the 32 bytes in it with the smallest hash. Only where an
+known by an anchor: the 24 bytes in it with the smallest hash. Only where an
 anchor occurs more than once can a string repeat. Those places, with the bytes
 around them, meet by anchor and are sorted there in two stages: suffixes that
 are smaller than their successor directly, the others from their successors'
@@ -20,11 +20,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.arrays import Hasher, text_slices
+from kassa.llm.arrays import Hasher, mixed, text_slices
 from kassa.sources.tables import read_table
 from kassa.sources.workspace import job_folder
 
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 24
 #: Places of one anchor that are sorted together. More of them are dealt to several tasks, whose finds are merged.
 TOGETHER = 4_000
 CHUNK_BYTES = 2 << 20
@@ -125,7 +125,7 @@ def _anchors(texts: DataFrame) -> DataFrame:
             versions = batch.column(0).to_numpy()
             for row, data, offsets in text_slices(batch.column(1)):
                 anchors, rows, _, _, places = anchored_runs(hasher, data, offsets)
-                order = np.lexsort((anchors, rows))
+                order = np.argsort(anchors.view(np.uint64) ^ mixed(rows.astype(np.uint64) + np.uint64(1)))
                 anchors, rows = anchors[order], rows[order]
                 cut = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])[: len(rows)])
                 places = np.add.reduceat(places[order], cut) if len(cut) else places
