@@ -143,3 +143,62 @@ def sequential_patterns(
         F.transform("sequence", lambda s: F.array_sort(s)).alias("sequence"),
         F.col("freq").cast("bigint"),
     )
+
+
+def count_itemsets(baskets: DataFrame, wanted: DataFrame, items: str = "items") -> DataFrame:
+    """``items, n``: how many ``baskets`` hold each itemset of ``wanted`` (distinct sorted arrays, not empty).
+
+    A basket is only compared with the itemsets whose rarest item it holds, so an
+    item that nearly every basket has brings no candidates.
+    """
+    held = baskets.select(F.col(items).alias("_basket"))
+    each = held.select("_basket", F.explode("_basket").alias("_item"))
+    often = each.groupBy("_item").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = wanted.select(F.col(items).alias("items"))
+    rarest = wanted.select("items", F.explode("items").alias("_item")).join(often, "_item", "left")
+    rarest = rarest.groupBy("items").agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), F.col("_item").alias("item"))).alias("_r"))
+    rarest = rarest.select("items", F.col("_r.item").alias("_item"))
+    hits = each.join(rarest, "_item").where(F.size(F.array_except("items", "_basket")) == 0)
+    counts = hits.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    return wanted.join(counts, "items", "left").select("items", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def check_rules(rule_table: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``rule_table`` with ``n_test`` and ``test_confidence`` of each rule among other ``baskets``.
+
+    ``n_test`` counts the baskets with the antecedent; the confidence is NULL
+    when there are none.
+    """
+    both = F.array_sort(F.concat("antecedent", "consequent"))
+    rule_table = rule_table.withColumn("_both", both)
+    wanted = rule_table.select(F.explode(F.array("antecedent", "_both")).alias("items")).distinct()
+    counts = count_itemsets(baskets, wanted)
+    with_antecedent = counts.select(F.col("items").alias("antecedent"), F.col("n").alias("n_test"))
+    with_both = counts.select(F.col("items").alias("_both"), F.col("n").alias("_n_both"))
+    share = F.when(F.col("n_test") > 0, F.col("_n_both") / F.col("n_test"))
+    return rule_table.join(with_antecedent, "antecedent").join(with_both, "_both").withColumn("test_confidence", share).drop("_both", "_n_both")
+
+
+def _without_one(itemsets: DataFrame) -> DataFrame:
+    """The itemsets that lack one item of those given, with their ``freq``."""
+    parts = F.transform("items", lambda i: F.array_remove("items", i))
+    return itemsets.where(F.size("items") > 1).select(F.explode(parts).alias("items"), "freq")
+
+
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The frequent itemsets that no larger one with the same ``freq`` contains.
+
+    The others say nothing new. It is enough to look at sets with one item
+    more, since every subset of a frequent itemset is frequent too.
+    """
+    return itemsets.join(_without_one(itemsets).distinct(), ["items", "freq"], "left_anti")
+
+
+def all_itemsets(closed: DataFrame) -> DataFrame:
+    """All frequent itemsets and their counts, from the closed ones."""
+    largest = closed.agg(F.max(F.size("items"))).first()[0] or 0
+    found = closed.select("items", "freq")
+    for size in range(largest, 1, -1):
+        smaller = _without_one(found.where(F.size("items") == size))
+        found = found.union(smaller).groupBy("items").agg(F.max("freq").alias("freq"))
+    return found

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.functions.dates import parse_day_first
 from kassa.functions.text import format_itemset, format_rule, format_sequence
 from kassa.operators import baskets, mining
 from kassa.plans.store_reports import CLEAN_STORE_SQL, clean_store_lines
@@ -223,6 +224,40 @@ def rule_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved(spark, database, nodes=nodes, edges=edges)[1]
 
 
+# How rules hold up, and itemsets without the implied ones -------------------------
+
+
+def dated_baskets(lines: DataFrame) -> DataFrame:
+    """``receipt_id, items, day``: store baskets with the latest real date on their lines."""
+    baskets_ = baskets.basket_sets(lines, "receipt_id", "product_id")
+    days = lines.groupBy("receipt_id").agg(F.max(parse_day_first("delivery_date")).alias("day"))
+    return baskets_.join(days, "receipt_id").where("day IS NOT NULL")
+
+
+def rule_stability_check(spark: SparkSession, data_dir: str, cutoff: str = "2018-01-01") -> DataFrame:
+    """Rules mined on the receipts before ``cutoff``, and how often they hold on the later ones.
+
+    Saves the dated ``baskets`` and the ``checked_rules``, which it returns.
+    """
+    database = job_database(spark, "rule_stability", job_folder(spark, "rule_stability_check"))
+    (found,) = _saved(spark, database, baskets=dated_baskets(clean_store_lines(spark, data_dir)))
+    day = F.lit(cutoff).cast("date")
+    model = mining.fit(found.where(F.col("day") < day), NETWORK_MIN_SUPPORT, NETWORK_MIN_CONFIDENCE)
+    rules = mining.rules(model).select("antecedent", "consequent", "confidence")
+    return _saved(spark, database, checked_rules=mining.check_rules(rules, found.where(F.col("day") >= day)))[0].select(
+        "antecedent", "consequent", "confidence", "n_test", "test_confidence"
+    )
+
+
+def store_closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent itemsets of the store baskets at support 0.003, without those that larger ones imply."""
+    database = job_database(spark, "closed_itemsets", job_folder(spark, "store_closed_itemsets"))
+    (found,) = _saved(spark, database, baskets=store_baskets(spark, data_dir))
+    model = mining.fit(found, NETWORK_MIN_SUPPORT, NETWORK_MIN_CONFIDENCE)
+    (itemsets,) = _saved(spark, database, itemsets=mining.itemsets(model))
+    return mining.closed_itemsets(itemsets)
+
+
 # Web customers ----------------------------------------------------------------
 
 

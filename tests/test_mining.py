@@ -1,7 +1,9 @@
+import datetime
 from collections import Counter
 
 from kassa.operators import baskets, mining
 from kassa.plans import mining as jobs
+from kassa.plans.store_reports import CLEAN_STORE_SQL, SALE_DATE_SQL
 from tests import bruteforce
 from tests.sqlcheck import duck, norm
 
@@ -99,3 +101,41 @@ def test_rule_network_is_consistent(spark, sf001):
     assert ids == sorted(set(ids))
     assert set(ids) == {x for r in e for x in (r["src"], r["dst"])}
     assert all(r["confidence"] > jobs.NETWORK_CF for r in e)
+
+
+def test_rules_hold_on_later_baskets_as_counted_by_hand(spark, sf001, odd):
+    for folder in (sf001, odd):
+        con = duck(folder)
+        days = con.execute(
+            f"SELECT list(DISTINCT product_id), max({SALE_DATE_SQL}) FROM ({CLEAN_STORE_SQL}) GROUP BY receipt_id HAVING max({SALE_DATE_SQL}) IS NOT NULL"
+        ).fetchall()
+        cutoff = datetime.date(2018, 1, 1)
+        earlier, later = [set(b) for b, d in days if d < cutoff], [set(b) for b, d in days if d >= cutoff]
+        sets = bruteforce.frequent_itemsets(earlier, jobs.NETWORK_MIN_SUPPORT)
+        want = Counter()
+        for ante, cons, confidence, _, _ in bruteforce.association_rules(sets, jobs.NETWORK_MIN_CONFIDENCE, len(earlier)):
+            n = sum(set(ante) <= b for b in later)
+            both = sum({*ante, *cons} <= b for b in later)
+            want[ante, cons, norm(confidence), n, norm(both / n) if n else None] += 1
+        got = jobs.rule_stability_check(spark, folder).collect()
+        assert want and Counter((tuple(r[0]), tuple(r[1]), norm(r[2]), r[3], norm(r[4])) for r in got) == want
+
+
+def test_itemsets_are_counted_by_their_rarest_item(spark):
+    # Made up for the test: an item that no basket holds, an empty basket and a set that never occurs whole.
+    found = spark.createDataFrame([(x,) for x in (["a", "b", "c"], ["a", "b"], ["a"], [], ["a", "c"])], "items array<string>")
+    wanted = spark.createDataFrame([(x,) for x in (["a"], ["a", "b"], ["b", "c"], ["a", "z"], ["b", "c", "d"])], "items array<string>")
+    counts = {tuple(r["items"]): r["n"] for r in mining.count_itemsets(found, wanted).collect()}
+    assert counts == {("a",): 4, ("a", "b"): 2, ("b", "c"): 1, ("a", "z"): 0, ("b", "c", "d"): 0}
+
+
+def test_closed_itemsets_hold_all_others(spark, sf001):
+    closed = jobs.store_closed_itemsets(spark, sf001)
+    want = bruteforce.frequent_itemsets(_store_baskets(duck(sf001)), jobs.NETWORK_MIN_SUPPORT)
+    assert _itemset_rows(mining.all_itemsets(closed)) == Counter(want.items())
+    implied = {(items, n) for items, n in want.items() if any(n == m and set(items) < set(other) for other, m in want.items())}
+    assert _itemset_rows(closed) == Counter(set(want.items()) - implied)
+    # Made up for the test: bread is only ever bought with butter.
+    df = spark.createDataFrame([(["bread"], 2), (["butter"], 3), (["bread", "butter"], 2)], "items array<string>, freq long")
+    assert _itemset_rows(mining.closed_itemsets(df)) == {(("butter",), 3): 1, (("bread", "butter"), 2): 1}
+    assert mining.all_itemsets(mining.closed_itemsets(df.where("freq > 9"))).count() == 0
