@@ -121,3 +121,24 @@ SELECT a.*, b.revenue AS previous_revenue,
 FROM a LEFT JOIN a b ON a.channel = b.channel AND a.store_id IS NOT DISTINCT FROM b.store_id
   AND b.month = (a.month - INTERVAL 1 YEAR)::DATE
 """
+
+
+def channel_product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web product each store product is, judged by labels and prices alone.
+
+    ``known_number`` is what the lines' supplier numbers say. Saves the
+    ``product_matches`` and, as ``match_quality``, how many products with a known
+    web number got it, and how many of the matches that can be checked are right.
+    """
+    store, web = clean_store_lines(spark, data_dir), read_table(spark, data_dir, "web_lines")
+    known = products.most_frequent(store, ["product_id"], {"known_number": plain_number("supplier_product_no")})
+    matches = known.join(products.match_products(store, web), "product_id", "left").select("product_id", "matched_number", "known_number")
+    database = job_database(spark, "product_matches", job_folder(spark, "channel_product_matches"))
+    matches = spark.table(save_table(matches, f"{database}.product_matches"))
+    online = web.select(plain_number("product_id").alias("known_number"), F.lit(1).alias("_online")).distinct()
+    right = (F.col("matched_number") == F.col("known_number")).cast("int")
+    quality = matches.where("known_number IS NOT NULL").join(online, "known_number", "left").agg(
+        F.avg(F.when(F.col("_online") == 1, F.coalesce(right, F.lit(0)))).alias("share_found"), F.avg(right).alias("share_right")
+    )
+    save_table(quality, f"{database}.match_quality")
+    return matches

@@ -66,3 +66,28 @@ def test_jobs_match_sql(spark, module, name, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     rows = assert_same(getattr(module, name)(spark, path), duck(path), getattr(module, name.upper() + "_SQL"))
     assert rows or name == "unusual_bookings"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_products_are_matched_without_their_numbers(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck(path)
+    rows = channels.channel_product_matches(spark, path).collect()
+    known = dict(con.execute(channels._most_frequent_sql("k", channels.plain_number_sql("supplier_product_no"))).fetchall())
+    everything = con.execute(f"SELECT DISTINCT product_id FROM ({store_reports.CLEAN_STORE_SQL})").fetchall()
+    assert {r["product_id"]: r["known_number"] for r in rows} == {p: known.get(p) for p, in everything} and len(rows) == len(everything)
+    online = {n for n, in con.execute(f"SELECT {channels.plain_number_sql('product_id')} FROM web_lines").fetchall()}
+    can = [r for r in rows if r["known_number"] in online and r["known_number"]]
+    both = [r for r in rows if r["known_number"] and r["matched_number"]]
+    assert len(can) > 100 and sum(r["matched_number"] == r["known_number"] for r in can) >= 0.85 * len(can)
+    assert sum(r["matched_number"] == r["known_number"] for r in both) >= 0.9 * len(both)
+
+
+def test_matches_need_a_label_and_a_close_price(spark):
+    # Made up for the test: the price of every line is 10 in the stores.
+    store = store_lines(spark, [("A", "Rechen ", None, None), ("B", "rechen", None, "1"), ("C", None, None, None)])
+    store = store.withColumn("quantity", store.gross_price * 0 + 1)
+    web = [("007", "RECHEN", "9.8"), ("8", "Rechen", "13"), ("9", "Besen", "10"), (None, "Rechen", "10")]
+    web = spark.createDataFrame(web, "product_id string, product_name string, unit_price string")
+    assert {tuple(r) for r in products.match_products(store, web).collect()} == {("A", "7"), ("B", "7")}
+    assert products.match_products(store, web.where("false")).count() == 0
