@@ -21,7 +21,7 @@ from kassa.plans.store_reports import CLEAN_STORE_SQL, clean_store_lines
 from kassa.sources import files, schemas
 from kassa.sources.catalog import replace_table, save_table
 from kassa.sources.tables import read_table
-from kassa.sources.workspace import job_database, job_folder
+from kassa.sources.workspace import discard, job_database, job_folder
 
 
 def _name(path: str) -> str:
@@ -189,21 +189,21 @@ def upsert_keyed(
     version: str,
     range_of: str,
     bucket_width: int = 1_000_000,
-) -> DataFrame:
+) -> list[int]:
     """Merge ``increment`` into the keyed Parquet folder ``path``; newest ``version`` wins.
 
-    The folder is partitioned by ranges of the numeric key column
-    ``range_of`` (divided by ``bucket_width``), so a key always lives in one
-    partition and an increment rewrites only the ranges it touches (dynamic
-    partition overwrite); other ranges are neither read nor written. The
-    merged ranges are staged first because Spark cannot overwrite what it
-    reads. Replaying an increment changes nothing.
+    The folder is partitioned by ranges of the numeric column ``range_of``
+    (divided by ``bucket_width``), which all versions of a key have in common.
+    So a key always lives in one partition and an increment rewrites only the
+    ranges it touches (dynamic partition overwrite); other ranges are neither
+    read nor written. The merged ranges are staged first because Spark cannot
+    overwrite what it reads. Replaying an increment changes nothing. Returns the
+    touched ranges, for :func:`read_keyed`.
     """
-    cols = increment.columns
     inc = increment.withColumn("_range", F.floor(F.col(range_of) / bucket_width))
     touched = [r["_range"] for r in inc.select("_range").distinct().collect()]
     if not touched:
-        return spark.read.parquet(path).select(*cols) if _exists(spark, path) else increment
+        return []
     try:
         current = spark.read.parquet(path).filter(F.col("_range").isin(touched))
     except AnalysisException:  # no table before the first increment
@@ -219,34 +219,43 @@ def upsert_keyed(
         .partitionBy("_range")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*cols)
+    discard(spark, staging)
+    return touched
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+def read_keyed(spark: SparkSession, path: str, columns: Sequence[str], ranges: Sequence[int] | None = None) -> DataFrame:
+    """The rows of a folder kept by :func:`upsert_keyed`, of some ``ranges`` only or of all."""
+    rows = spark.read.parquet(path)
+    if ranges is not None:
+        rows = rows.filter(F.col("_range").isin(list(ranges)))
+    return rows.select(*columns)
 
 
-def upsert_web_lines(spark: SparkSession, increment: DataFrame, path: str) -> DataFrame:
+def upsert_web_lines(spark: SparkSession, increment: DataFrame, path: str) -> None:
     """Merge web order lines into the current-lines folder: newest ``received_at`` per line wins."""
-    return upsert_keyed(
-        spark, increment.select(*schemas.WEB_COLUMNS), path, WEB_KEYS, "received_at", "order_id"
-    )
+    upsert_keyed(spark, increment.select(*schemas.WEB_COLUMNS), path, WEB_KEYS, "received_at", "order_id")
 
 
-def web_lines_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current web order lines after merging every daily increment of ``web_lines``.
+def merge_web_history(spark: SparkSession, web: DataFrame, path: str, daily: int = 7) -> None:
+    """Fill the current-lines folder from all lines received so far.
 
-    Increments are the lines received on one calendar day. Applying them in
-    day order equals resolving them together (the newest version per key
-    wins), so the whole history is merged into an empty table in one pass.
+    The last ``daily`` days with lines are merged one by one in their order, as the
+    nightly increments are. All days before are a first load: the newest version
+    wins in any order, so they are merged at once.
     """
-    web = read_table(spark, data_dir, "web_lines")
+    day = F.to_date("received_at")
+    last = web.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy(F.desc("day")).limit(daily).collect()
+    days = sorted(r["day"] for r in last)
+    upsert_web_lines(spark, web.where(day < days[0]) if days else web, path)
+    for each in days:
+        upsert_web_lines(spark, web.where(day == each), path)
+
+
+def web_lines_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current web order lines after merging every daily increment of ``web_lines``."""
     path = job_folder(spark, "web_lines_merge") + "/current_web_lines"
-    return upsert_web_lines(spark, web, path)
+    merge_web_history(spark, read_table(spark, data_dir, "web_lines"), path)
+    return read_keyed(spark, path, schemas.WEB_COLUMNS)
 
 
 WEB_LINES_MERGE_SQL = """

@@ -10,6 +10,7 @@ from kassa.functions.dates import parse_day_first
 from kassa.functions.text import format_itemset, format_rule, format_sequence
 from kassa.operators import baskets, mining
 from kassa.plans.store_reports import CLEAN_STORE_SQL, clean_store_lines
+from kassa.sources import files
 from kassa.sources.catalog import save_table
 from kassa.sources.tables import read_table
 from kassa.sources.workspace import job_database, job_folder
@@ -206,10 +207,9 @@ def store_basket_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules
 
 
-def online_basket_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine the online baskets: saves ``itemsets``, with the number of baskets on each row, and ``rules``; returns the itemsets."""
-    database = job_database(spark, "online_mining", job_folder(spark, "online_basket_mining"))
-    (found,) = _saved(spark, database, baskets=online_baskets(spark, data_dir))
+def mine_text_baskets(spark: SparkSession, path: str, database: str) -> DataFrame:
+    """Mine a basket text file: saves ``baskets``, ``itemsets``, with the number of baskets on each row, and ``rules``; returns the itemsets."""
+    (found,) = _saved(spark, database, baskets=baskets.parse_text_baskets(files.read_text_baskets(spark, path), keep=()))
     model = mining.fit(found, ONLINE_MIN_SUPPORT, ONLINE_MIN_CONFIDENCE)
     itemsets = mining.itemsets(model).withColumn("n_baskets", F.lit(found.count()).cast("bigint"))
     rules = mining.rules(model).select("antecedent", "consequent", "confidence")

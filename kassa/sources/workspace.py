@@ -31,7 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
-    return f"{shared_folder(spark)}/kassa/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = f"{shared_folder(spark)}/kassa/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    _made.add(folder)
+    return folder
+
+
+#: Folders that this process named, and so may remove.
+_made: set[str] = set()
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`job_folder` made in this process; any other path is an error."""
+    if folder not in _made:
+        raise ValueError(f"{folder} was not made in this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)
 
 
 def job_database(spark: SparkSession, job: str, folder: str) -> str:

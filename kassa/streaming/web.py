@@ -2,17 +2,9 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kassa.functions.dates import calendar_day
 from kassa.operators import mining
@@ -20,11 +12,6 @@ from kassa.plans import ingest as loading
 from kassa.sources import schemas
 
 
-# The stateful step runs in Python workers, which need not have this package
-# installed: its functions travel by value with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def read_web_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Web order lines arriving as Parquet files in ``landing``, with the declared schema."""
     reader = spark.readStream.schema(schemas.WEB_LINES)
@@ -72,39 +59,6 @@ def delivery_counts(stream: DataFrame, result_path: str, checkpoint: str, availa
 
 # Daily revenue with corrections and lateness ---------------------------------------
 
-_DELTA_SCHEMA = "order_day date, d_cents long, d_priced long, d_lines long"
-_STATE_SCHEMA = "received_at timestamp_ntz, order_day date, cents long, priced long"
-
-
-def _latest_line_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per order line: keep its newest version and emit what changed per day.
-
-    The state holds one small tuple per line. It times out once the event
-    time watermark passes the line's order date plus the lateness bound,
-    after which no counted version of the line can arrive.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    old = state.get if state.exists else None
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if best is None or row.received_at > best.received_at:
-                best = row
-    if best is None or (old is not None and best.received_at <= old[0]):
-        return
-    cents = None if pd.isna(best.line_revenue) else int(Decimal(best.line_revenue) * 100)
-    new = (best.received_at, best.order_day, cents or 0, 0 if cents is None else 1)
-    rows = [(new[1], new[2], new[3], 1)]
-    if old is not None:
-        rows.append((old[1], -old[2], -old[3], -1))
-    state.update(new)
-    state.setTimeoutTimestamp(int(best.timeout_ms))
-    yield pd.DataFrame(rows, columns=["order_day", "d_cents", "d_priced", "d_lines"])
-
 
 def daily_revenue(
     stream: DataFrame,
@@ -117,84 +71,35 @@ def daily_revenue(
     """Daily web revenue per order day: resent lines dropped, corrections applied,
     lines later than ``lateness_days`` after their order time set aside.
 
-    Event time is ``order_date`` with a watermark of ``lateness_days``. A
-    line counts when it arrives at most ``lateness_days`` after its order
-    time; the others are appended to ``late_path``. Per ``(order_id,
-    line_no)`` the newest version wins: a stateful step keeps one tuple per
-    line (dropped when the watermark passes) and emits revenue and line-count
-    changes per day. Each micro-batch adds its changes to the previous
-    snapshot of the daily table and writes a new snapshot under its batch id,
-    so replaying a batch rewrites the same snapshot.
+    Event time is ``order_date``. A line counts when it arrives at most
+    ``lateness_days`` after it; the others go to ``late_path``. The counted lines
+    are kept beside the result, by order day, each in its newest version (all
+    versions of a line have the same order time). A micro-batch is merged into the
+    days it touches, which the lateness bounds, and these days are summed anew. So
+    a replayed batch changes nothing, and no total depends on an earlier one.
     """
-    bound = F.expr(f"INTERVAL {lateness_days} DAYS")
-    tagged = stream.withColumn("_late", F.col("received_at") > F.col("order_date") + bound)
-    event = F.col("order_date").cast("timestamp")
-    counted = (
-        tagged.filter(~F.col("_late"))
-        .withColumn("order_day", calendar_day("order_date"))
-        .withColumn("_event", event)
-        .withColumn("timeout_ms", F.unix_millis(event + bound))
-        .withWatermark("_event", f"{lateness_days} days")
-    )
-    deltas = counted.groupBy("order_id", "line_no").applyInPandasWithState(
-        _latest_line_deltas,
-        _DELTA_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
     spark = stream.sparkSession
+    lines_path = result_path.rstrip("/") + "_lines"
+    columns = ["order_id", "line_no", "received_at", "order_day", "line_revenue"]
+    on_time = F.col("received_at") <= F.col("order_date") + F.expr(f"INTERVAL {lateness_days} DAYS")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("order_day").agg(
-            F.sum("d_cents").alias("d_cents"), F.sum("d_priced").alias("d_priced"), F.sum("d_lines").alias("d_lines")
-        )
-        try:
-            prev = spark.read.parquet(f"{result_path}/batch_id={batch_id - 1}")
-        except AnalysisException:  # first batch
-            prev = spark.createDataFrame([], "order_day date, cents long, priced long, n_lines long")
-        snap = (
-            prev.join(change, "order_day", "full")
-            .select(
-                "order_day",
-                (F.coalesce("cents", F.lit(0)) + F.coalesce("d_cents", F.lit(0))).alias("cents"),
-                (F.coalesce("priced", F.lit(0)) + F.coalesce("d_priced", F.lit(0))).alias("priced"),
-                (F.coalesce("n_lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).alias("n_lines"),
-            )
-            .filter(F.col("n_lines") > 0)
-        )
-        snap.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
-
-    late = tagged.filter("_late").drop("_late")
-    late_query = _start(late.writeStream.format("parquet").option("path", late_path), checkpoint + "/late", available_now)
-    main = _start(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint + "/daily", available_now)
-    return _Both(main, late_query)
-
-
-class _Both:
-    """Two streaming queries started and awaited together."""
-
-    def __init__(self, *queries: StreamingQuery) -> None:
-        self.queries = queries
-
-    def awaitTermination(self) -> None:
-        for q in self.queries:
-            q.awaitTermination()
-
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
+        batch.where(~on_time).write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
+        counted = batch.where(on_time).withColumn("order_day", calendar_day("order_date")).select(*columns)
+        counted = counted.withColumn("day_number", F.unix_date("order_day"))
+        days = loading.upsert_keyed(spark, counted, lines_path, loading.WEB_KEYS, "received_at", "day_number", 1)
+        if days:
+            sums = loading.read_keyed(spark, lines_path, [*columns, "day_number"], days).groupBy("day_number", "order_day")
+            sums = sums.agg(F.sum("line_revenue").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
+            writer = sums.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day_number").parquet(result_path)
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_daily_revenue(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest snapshot of the streamed daily revenue table."""
-    snaps = spark.read.parquet(result_path)
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.filter(F.col("batch_id") == newest).select(
-        "order_day",
-        F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(28,0)") / 100).cast("decimal(28,2)")).alias("revenue"),
-        F.col("n_lines").cast("bigint"),
-    )
+    """The streamed daily revenue table."""
+    return spark.read.parquet(result_path).select("order_day", "revenue", "n_lines")
 
 
 # Current version of each line ---------------------------------------------------------
@@ -238,8 +143,9 @@ def order_predictions(
     def write(batch: DataFrame, batch_id: int) -> None:
         items = batch.where("product_id IS NOT NULL").select("order_id", "product_id", F.lit(0).alias("_version")).distinct()
         items = items.persist()
-        if not items.isEmpty():
-            stored = loading.upsert_keyed(spark, items, items_path, ["order_id", "product_id"], "_version", "order_id")
+        touched = loading.upsert_keyed(spark, items, items_path, ["order_id", "product_id"], "_version", "order_id")
+        if touched:
+            stored = loading.read_keyed(spark, items_path, ["order_id", "product_id"], touched)
             orders = stored.join(items.select("order_id").distinct(), "order_id", "left_semi")
             orders = orders.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
             scored = mining.predict(orders, rules, ["order_id"]).withColumn("_batch", F.lit(batch_id))

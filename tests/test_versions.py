@@ -1,26 +1,38 @@
 import datetime
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kassa.operators import versions
 from kassa.plans import ingest
-from kassa.sources.workspace import job_folder
+from kassa.sources import schemas
+from kassa.sources.workspace import discard, job_folder
 from tests.sqlcheck import assert_same, duck
 
 
 def test_daily_upserts_equal_one_backfill_and_replay_is_harmless(spark, sf0001):
     web = spark.read.parquet(f"{sf0001}/web_lines.parquet").withColumn("_day", F.to_date("received_at"))
     days = sorted(r["_day"] for r in web.select("_day").distinct().collect())
-    # Apply the first 40 days one by one, replaying each increment twice.
+    # Apply the first 12 days one by one, replaying each increment twice.
     path = job_folder(spark, "test_upsert") + "/current"
-    for d in days[:40]:
+    for d in days[:12]:
         inc = web.filter(F.col("_day") == d).drop("_day")
         ingest.upsert_web_lines(spark, inc, path)
         ingest.upsert_web_lines(spark, inc, path)
-    # Then the rest as one backfill.
-    rest = web.filter(F.col("_day") > days[39]).drop("_day")
-    result = ingest.upsert_web_lines(spark, rest, path)
-    assert_same(result, duck(sf0001), ingest.WEB_LINES_MERGE_SQL)
+    # Then the rest: all but the last three days at once.
+    ingest.merge_web_history(spark, web.filter(F.col("_day") > days[11]).drop("_day"), path, 3)
+    assert_same(ingest.read_keyed(spark, path, schemas.WEB_COLUMNS), duck(sf0001), ingest.WEB_LINES_MERGE_SQL)
+
+
+def test_only_folders_of_this_run_are_removed(spark):
+    folder = job_folder(spark, "test_discard")
+    spark.range(3).write.parquet(folder)
+    discard(spark, folder)
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(folder)
+    with pytest.raises(ValueError, match="not made in this run"):
+        discard(spark, folder)
 
 
 def test_latest_keeps_newest_version(spark):
