@@ -24,11 +24,8 @@ from pyspark.sql import functions as F
 
 from kassa.sources.tables import read_table
 
-#: The pre-splitting pattern of this kind of vocabulary.
-SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+#: The pre-splitting pattern of byte-level vocabularies, as published with GPT-2.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries that a worker keeps of each table before it starts anew.
 TABLE_SIZE = 600_000
 

@@ -50,12 +50,13 @@ def anchored_runs(hasher: Hasher, data: np.ndarray, offsets: np.ndarray) -> tupl
         inside = starts + LENGTH <= offsets[rows + 1]
         at, starts, rows = at[inside], starts[inside], rows[inside]
         if len(at):
-            anchors = hashes[at].view(np.int64)
+            cut = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (rows[1:] != rows[:-1])]))
+            anchors, held, begins = hashes[at[cut]].view(np.int64), rows[cut], starts[cut]
+            ends = np.append(starts[cut[1:] - 1], starts[-1]) + 1
             # In a text that repeats a character, one anchor goes on from place to place.
-            cut = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
-            moved = np.cumsum(np.concatenate([[True], at[1:] != at[:-1]]))
-            last = np.append(cut[1:], len(at)) - 1
-            found.append((anchors[cut], rows[cut], starts[cut], starts[last] + 1, moved[last] - moved[cut] + 1))
+            new = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (held[1:] != held[:-1])]))
+            last = np.append(new[1:], len(cut)) - 1
+            found.append((anchors[new], held[new], begins[new], ends[last], last - new + 1))
     if not found:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     return tuple(np.concatenate(x) for x in zip(*found))
