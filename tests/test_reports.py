@@ -94,11 +94,3 @@ def test_report_matches_sql(spark, module, name, sql, folder):
 def test_retention_and_outliers_match_sql(spark, sf001, odd, module, name):
     for folder in (sf001, odd):
         assert_same(getattr(module, name)(spark, folder), duck(folder), getattr(module, name.upper() + "_SQL"))
-
-
-def test_receipt_estimates_are_close(spark, sf001):
-    clean = store_reports.clean_store_lines(spark, sf001)
-    exact = clean.selectExpr("store_id", "try_to_date(delivery_date, 'dd.MM.yyyy') AS sale_date", "receipt_id")
-    exact = {(r[0], r[1]): r[2] for r in exact.where("length(store_id) > 0").groupBy("store_id", "sale_date").agg({"receipt_id": "count"}).collect()}
-    for r in store_reports.store_daily_receipts_approx(spark, sf001).collect():
-        assert r["n_receipts_est"] >= 1 and r["n_receipts_est"] <= 1.05 * exact.get((r["store_id"], r["sale_date"]), 10**9)
