@@ -14,9 +14,9 @@ from tests.sqlcheck import duck, norm
 
 SEQUENCES_SQL = """
 WITH o AS (
-  SELECT customer_id, order_id, min(order_date) AS at, list_sort(list(DISTINCT product_id)) AS items
+  SELECT customer_id, order_id, min(order_date) AS placed, list_sort(list(DISTINCT product_id)) AS items
   FROM web_lines WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
-SELECT list(items ORDER BY at, order_id) FROM o GROUP BY customer_id
+SELECT list(items ORDER BY placed, order_id) FROM o GROUP BY customer_id
 """
 
 
