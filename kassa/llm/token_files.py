@@ -23,6 +23,8 @@ from kassa.sources.tables import read_table
 from kassa.sources.workspace import job_folder
 
 SHARD_TOKENS = 4_000_000
+#: Pieces of text that are encoded at once, and those that a worker remembers before it starts anew.
+TOGETHER, MOST_PIECES = 2_048, 300_000
 SHARD_SCHEMA = (
     "first_key bigint, last_key bigint, part int, n_tokens bigint, keys array<bigint>, "
     "ends binary, payload binary, sizes binary, bits binary, places binary, fingerprints binary"
@@ -99,14 +101,17 @@ def write_token_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int,
         table = Table(None)
         part, keys, coded, total = 0, [], [], 0
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                rows = batch.slice(start, 512)
+            for start in range(0, len(batch), 256):
+                rows = batch.slice(start, 256)
                 texts = [(t or "").replace("\n", " ").split(" ") for t in rows.column(1).to_pylist()]
-                if len(table) > 600_000:
+                if len(table) > MOST_PIECES:
                     table.clear()
                 new = list({p for pieces in texts for p in pieces}.difference(table))
-                for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    table[piece] = np.array(found.ids, np.uint32).tobytes()
+                # The tokenizer's results are many times as large as the ids, so they are taken in small groups.
+                for at in range(0, len(new), TOGETHER):
+                    group = new[at : at + TOGETHER]
+                    for piece, found in zip(group, tokenizer.encode_batch_fast(group, add_special_tokens=False)):
+                        table[piece] = np.array(found.ids, np.uint32).tobytes()
                 for k, pieces in zip(rows.column(0).to_pylist(), texts):
                     keys.append(k)
                     coded.append(b"".join(map(table.__getitem__, pieces)) + end)
