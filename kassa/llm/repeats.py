@@ -149,7 +149,10 @@ def _packed(rows: DataFrame) -> DataFrame:
 
 
 def _contexts(rows: DataFrame) -> DataFrame:
-    """``id, version, packed, anchors(anchor, n)`` to one row per place of those anchors, with all strings it stands for."""
+    """``id, version, packed, anchors(anchor, n)`` to one row per place of those anchors, with all strings it stands for.
+
+    Places of an anchor that follow each other share a row, whose ``n`` is then negative: it may repeat within itself.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, unpack = Hasher(), zstandard.ZstdDecompressor().decompress
@@ -160,12 +163,12 @@ def _contexts(rows: DataFrame) -> DataFrame:
                 known, n = wanted.field("anchor").to_numpy(), wanted.field("n").to_numpy()
                 order = np.argsort(known)
                 known, n = known[order], n[order]
-                anchors, _, starts, ends, _ = anchored_runs(hasher, data, np.array([0, len(data)]))
+                anchors, _, starts, ends, places = anchored_runs(hasher, data, np.array([0, len(data)]))
                 at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
                 hit = np.flatnonzero(known[at] == anchors)
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors[hit]), pa.array(n[at[hit]]), pa.array(np.full(len(hit), batch.column(0)[i].as_py())),
+                    [pa.array(anchors[hit]), pa.array(np.where(places[hit] > 1, -1, 1) * n[at[hit]]), pa.array(np.full(len(hit), batch.column(0)[i].as_py())),
                      pa.array(np.full(len(hit), batch.column(1)[i].as_py())), pa.array(starts[hit]),
                      pa.array([raw[a : b + LENGTH - 1] for a, b in zip(starts[hit], ends[hit])], pa.binary())],
                     names=["anchor", "n", "id", "version", "start", "bytes"],
@@ -184,6 +187,7 @@ def _repeats(contexts: DataFrame) -> DataFrame:
     def finds(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         rows = rows.sort_by([("id", "ascending"), ("version", "ascending"), ("start", "ascending")])
         anchors, n, ids, versions, starts = (rows.column(i).to_numpy() for i in range(5))
+        several, n = n < 0, np.abs(n)
         texts = rows.column(5).to_pylist()
         first, distinct = {}, {}
         copies = np.zeros(len(texts), bool)
@@ -194,7 +198,8 @@ def _repeats(contexts: DataFrame) -> DataFrame:
         sizes = np.array([len(t) for t in texts]) - LENGTH + 1
         out = [(versions[copies], starts[copies], (starts + sizes)[copies])]
         # An anchor with one context only has nothing left to compare, unless it repeats within or elsewhere.
-        open_ = np.array(sorted(i for held in distinct.values() if len(held) > 1 or n[held[0]] > TOGETHER for i in held), np.int64)
+        open_ = [i for held in distinct.values() if len(held) > 1 or several[held[0]] or n[held[0]] > TOGETHER for i in held]
+        open_ = np.array(sorted(open_), np.int64)
         fingerprints = None
         if len(open_):
             owner, offset, again = first_places([texts[i] for i in open_])
@@ -234,7 +239,7 @@ def _repeats(contexts: DataFrame) -> DataFrame:
         if held and sum(map(len, held)):
             yield from finds(pa.Table.from_batches(held))
 
-    share = F.pmod("version", F.ceil(F.col("n") / TOGETHER))
+    share = F.pmod("version", F.ceil(F.abs("n") / TOGETHER))
     dealt = contexts.withColumn("share", share).repartition("anchor", "share").sortWithinPartitions("anchor", "share").drop("share")
     return dealt.mapInArrow(run, "fingerprint bigint, id bigint, version bigint, start bigint, end bigint")
 

@@ -208,6 +208,15 @@ def test_one_character_repeated_for_long(spark):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == {1: b"a", 2: b"b", 3: b"no "}
 
 
+def test_short_text_that_repeats_only_within_itself(spark):
+    # Made up for the test: no other text shares anything with these.
+    texts = ["a" * 300, "x" + "abc" * 60, "d" * 101, "e" * 100, "0123456789" * 30 + "y"]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == {
+        0: (299, 1, b"a"), 1: (177, 1, b"xabc"), 2: (100, 1, b"d"), 3: (0, 0, b"e" * 100), 4: (290, 1, b"0123456789y"),
+    }
+
+
 @pytest.mark.parametrize("text", [b"a" * 400 + b"\0", b"ab" * 150 + b"\0", bytes(random.Random(5).choices(b"abc", k=900)) + b"\0"])
 def test_suffix_array_is_sorted(text):
     order = repeats.suffix_array(np.frombuffer(text, np.uint8)).tolist()
