@@ -1,6 +1,7 @@
 import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,12 @@ def test_text_baskets_round_trip(spark):
     files.write_text_lines(parsed.select(F.array_join("items", " ").alias("l")), "l", path)
     back = baskets.parse_text_baskets(files.read_text_baskets(spark, path), keep=())
     assert sorted(r["items"] for r in back.collect()) == sorted([["a", "b"], [], ["b", "c"]])
+
+
+def test_export_joins_whole_partitions_and_leaves_no_file_out(spark, tmp_path):
+    files.export_parquet(spark.range(0, 80, 1, 8), str(tmp_path / "even"), 4)
+    assert sorted(sorted(pq.read_table(f)["id"].to_pylist()) for f in (tmp_path / "even").glob("*.parquet")) == [
+        list(range(at, at + 20)) for at in range(0, 80, 20)
+    ]
+    files.export_parquet(spark.range(0, 80, 1, 8).where("id < 30"), str(tmp_path / "gaps"), 3)
+    assert len(list((tmp_path / "gaps").glob("*.parquet"))) == 3 and spark.read.parquet(str(tmp_path / "gaps")).count() == 30
