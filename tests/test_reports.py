@@ -94,3 +94,16 @@ def test_report_matches_sql(spark, module, name, sql, folder):
 def test_retention_and_outliers_match_sql(spark, sf001, odd, module, name):
     for folder in (sf001, odd):
         assert_same(getattr(module, name)(spark, folder), duck(folder), getattr(module, name.upper() + "_SQL"))
+
+
+def test_channel_join_of_a_very_common_product_is_not_broadcast(spark):
+    # Made up for the test: one product with many lines in both channels, and one that only stores sell.
+    store = spark.range(1201).selectExpr(
+        "'31.01.2018' delivery_date", "'P' product_id", "if(id = 1200, '8', '7') supplier_product_no", "id quantity", "1 gross_price"
+    )
+    web = spark.range(1100).selectExpr("'7' product_id", "timestamp_ntz '2018-01-31 10:00:00' order_date", "id quantity", "1 unit_price")
+    joined = reports.channel_join(store, web)
+    pairs = {(r["store_revenue"], r["web_revenue"]) for r in joined.collect()}
+    assert len(pairs) == joined.count() == 1200 * 1100
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Join ")].endswith("SortMerge")
