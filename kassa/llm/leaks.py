@@ -24,8 +24,6 @@ FEATURES = 1 << 13
 RANK = 96
 #: Words in a block; passages are three successive blocks.
 BLOCK, SPAN = 12, 3
-#: About so many documents, chosen by their text's hash, fit the latent space. Word weights come from all.
-FIT_DOCUMENTS = 20_000
 #: Benchmark items that are held in memory at once; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 5_000
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -41,12 +39,14 @@ def _passages(table: np.ndarray, features: np.ndarray, first: np.ndarray) -> tup
     blocks = np.maximum(-(-counts // BLOCK), 0)
     rows = np.repeat(np.arange(len(counts)), blocks)
     within = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    starts = first[:-1][rows] + BLOCK * within
+    starts, ends = first[:-1][rows] + BLOCK * within, first[1:][rows]
     sums = np.zeros((len(rows) + SPAN, table.shape[1]), np.float32)
-    for at in range(0, len(starts), 2048):
-        end = min(at + 2048, len(starts))
-        last = starts[end] if end < len(starts) else len(features)
-        sums[at:end] = np.add.reduceat(table[features[starts[at] : last]], starts[at:end] - starts[at], axis=0)
+    # Places behind the end of a text count as a word without weight.
+    table, features = np.vstack([table, np.zeros((1, table.shape[1]), table.dtype)]), np.append(features, len(table))
+    for at in range(0, len(starts), 1024):
+        here, last = starts[at : at + 1024], ends[at : at + 1024]
+        for k in range(BLOCK):
+            sums[at : at + len(here)] += np.take(table, features[np.where(here + k < last, here + k, -1)], axis=0)
     total = sums[: len(rows)].copy()
     for k in range(1, SPAN):
         total += np.where((within + k < blocks[rows])[:, None], sums[k : len(rows) + k], 0)
@@ -92,7 +92,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, seed: int = 7) -> np.nda
                         owner = np.searchsorted(starts, np.arange(len(words)), side="right") - 1
                         order = np.argsort(features, kind="stable")
                         held, cuts = np.unique(features[order], return_index=True)
-                        total[held] += np.add.reduceat(vectors[owner[order]], cuts, axis=0)
+                        total[held] += np.add.reduceat(np.take(vectors.T.copy(), owner[order], axis=1), cuts, axis=1).T
                     else:
                         total += vectors.T @ vectors
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["part"])
@@ -132,8 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.45,
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"), answer.cast("string").alias("answer")).distinct()
     weights = word_weights(rows.select("text"))
-    share = max(1, rows.count() // FIT_DOCUMENTS)
-    table = latent_space(rows.where(F.pmod("version", F.lit(share)) == 0).select("text"), weights)
+    table = latent_space(rows.select("text"), weights)
     shared_table = spark.sparkContext.broadcast(table)
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     found = None
@@ -174,7 +173,10 @@ def _search(rows: DataFrame, items: pa.Table, shared_table, min_cosine: float, m
             return
         wanted = np.stack([table[_features(np.array(words, np.uint64))].sum(axis=0) for _, words in parts])
         wanted = (wanted / np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-12)).T.copy()
-        held = [np.unique(np.array(words, np.uint64)) for words in item_words]
+        # Each item's different words, by their place among all, and how often it has them.
+        known, kinds = np.unique(np.array([w for words in item_words for w in words], np.uint64), return_inverse=True)
+        cuts = np.cumsum([len(words) for words in item_words])[:-1]
+        held = [np.unique(part, return_counts=True) for part in np.split(kinds, cuts)]
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(2)):
                 _, _, words, first = hasher.words(data, offsets)
@@ -182,23 +184,35 @@ def _search(rows: DataFrame, items: pa.Table, shared_table, min_cosine: float, m
                     continue
                 vectors, of, starts = _passages(table, _features(words), first)
                 vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-                best = {}
-                for at in range(0, len(vectors), 8192):
-                    near = vectors[at : at + 8192] @ wanted
-                    for passage, part in zip(*np.nonzero(near >= min_cosine)):
-                        i, where = int(owners[part]), at + int(passage)
-                        reach = len(item_words[i])
-                        low, high = max(first[of[where]], starts[where] - reach), min(first[of[where] + 1], starts[where] + BLOCK * SPAN + reach)
-                        here = words[low:high]
-                        # No common sequence is longer than the number of words that the item has at all.
-                        nearest = held[i][np.minimum(np.searchsorted(held[i], here), len(held[i]) - 1)]
-                        if np.count_nonzero(nearest == here) / reach < min_common:
-                            continue
-                        here = here.tolist()
+                kinds = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                kinds = np.where(known[kinds] == words, kinds, len(known))
+                # Where each word stands, in order of the words.
+                stands = np.sort(kinds * (len(words) + 1) + np.arange(len(words)))
+                near = [vectors[at : at + 8192] @ wanted >= min_cosine for at in range(0, len(vectors), 8192)]
+                near = np.concatenate(near).T.copy()
+                best, so_far = {}, np.zeros(len(words) + 1, np.int32)
+                for part in np.flatnonzero(near.any(axis=1)):
+                    i, where = int(owners[part]), np.flatnonzero(near[part])
+                    reach = len(item_words[i])
+                    low = np.maximum(first[of[where]], starts[where] - reach)
+                    high = np.minimum(first[of[where] + 1], starts[where] + BLOCK * SPAN + reach)
+                    # No common sequence is longer than the number of words that both have, first with, then without surplus repeats.
+                    own, most = held[i]
+                    has = np.zeros(len(known) + 1, np.int32)
+                    has[own] = 1
+                    np.cumsum(np.take(has, kinds), dtype=np.int32, out=so_far[1:])
+                    enough = (so_far[high] - so_far[low]) / reach >= min_common
+                    where, low, high = where[enough], low[enough], high[enough]
+                    bounds = own[:, None] * (len(words) + 1)
+                    shared = np.searchsorted(stands, bounds + high) - np.searchsorted(stands, bounds + low)
+                    enough = np.minimum(shared, most[:, None]).sum(axis=0) / reach >= min_common
+                    for passage, start, end in zip(where[enough], low[enough], high[enough]):
+                        here = words[start:end].tolist()
                         common = common_words(item_words[i], here) / reach
                         if common >= min_common and common_words(answers[i], here) == len(answers[i]):
-                            pair = (row + int(of[where]), i)
-                            best[pair] = max(best.get(pair, (0.0, 0.0)), (float(near[passage, part]), common))
+                            pair = (row + int(of[passage]), i)
+                            cosine = float(vectors[passage] @ wanted[:, part])
+                            best[pair] = max(best.get(pair, (0.0, 0.0)), (cosine, common))
                 if best:
                     at = pa.array([r for r, _ in best])
                     yield pa.RecordBatch.from_arrays(

@@ -187,6 +187,14 @@ def test_leaks(docs, empty, spark):
     assert leaks.find_leaks(empty, benchmark).count() == 0
 
 
+def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
+    fitted, fit = [], leaks.latent_space
+    monkeypatch.setattr(leaks, "latent_space", lambda texts, weights: fitted.append(texts.count()) or fit(texts, weights))
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "concat('word', id % 50, ' text ', id) AS text")
+    benchmark = spark.createDataFrame([(1, prose(5, 20))], "item_id int, text string")
+    assert leaks.find_leaks(docs, benchmark).count() == 0 and fitted == [45_000]
+
+
 def test_repeats_match_brute_force(docs, empty):
     seen, want = set(), {}
     for id_, text, _ in sorted({(r[0] or -1, r[1] or "", r[2]) for r in ROWS}, key=lambda r: r[0]):
