@@ -51,37 +51,73 @@ def follow_ups(purchases: DataFrame, max_days: int = 90, min_share: float = 0.00
     return pairs.select("product", "next_product", "n_buyers", "n_followers", (F.col("n_followers") / F.col("n_buyers")).alias("share"))
 
 
+def _itemsets(steps: DataFrame, least: int, max_items: int) -> tuple[DataFrame, DataFrame]:
+    """Products that ``least`` customers buy together: ``id, items, size, freq``, and where: ``customer, time, id``.
+
+    ``steps`` has no product with fewer customers. Where itemsets of ``max_items`` are bought is left out.
+    """
+    held, found, places = steps.select("customer", "time", F.array("product").alias("items")), None, None
+    for size in range(1, max_items + 1):
+        counts = held.select("items", "customer").distinct().groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+        counts = counts.where(F.col("freq") >= least)
+        # The checkpoint fixes the numbers.
+        counts = counts.select((F.monotonically_increasing_id() * max_items + size - 1).alias("id"), "items", F.lit(size).alias("size"), "freq").checkpoint()
+        found = counts if found is None else found.union(counts)
+        if size == max_items or counts.isEmpty():
+            break
+        held = held.join(counts.select("items", "id"), "items").checkpoint()
+        here = held.select("customer", "time", "id")
+        places = here if places is None else places.union(here)
+        wider = held.drop("id").join(steps, ["customer", "time"]).where(F.col("product") > F.element_at("items", -1))
+        held = wider.select("customer", "time", F.concat("items", F.array("product")).alias("items"))
+    return found, places
+
+
 def timed_patterns(purchases: DataFrame, max_days: int = 60, min_support: float = 0.02, max_items: int = 3) -> DataFrame:
     """``sequence, freq``: products bought step by step, each step at most ``max_days`` after the last.
 
     Purchases of a customer at one time are a step. A customer has a pattern when
     its itemsets lie in successive, not necessarily neighbouring steps that keep
     the time limit; ``freq`` counts such customers, of whom there must be
-    ``ceil(min_support * n)``. Patterns grow by one item a round from all places
-    where they can end, because the first place may lie too far from the next step.
+    ``ceil(min_support * n)``. First come itemsets, then patterns grow by one
+    itemset a round. Of the places where a customer's pattern can end only the first
+    and last of each time span are kept: what follows in the same span must be later
+    than the first, what follows in the next must be near enough to the last. So
+    customers with very many purchases cost no more than their purchases.
     Every round ends in a checkpoint.
     """
     shared_folder(purchases.sparkSession)
     purchases = purchases.dropna(subset=["customer", "product", "time"]).select("customer", "product", "time").distinct()
     least = max(math.ceil(min_support * purchases.select("customer").distinct().count()), 1)
-    steps = purchases.join(bought_by_many(purchases, least).select("product"), "product", "left_semi")
-    steps = steps.withColumn("span", _span("time", max_days)).checkpoint()
-    ends = steps.select("customer", "time", "span", F.array(F.array("product")).alias("sequence"))
-    found = None
-    for size in range(1, max_items + 1):
-        counts = ends.select("sequence", "customer").distinct().groupBy("sequence").agg(F.count(F.lit(1)).alias("freq"))
-        counts = counts.where(F.col("freq") >= least).checkpoint()
-        found = counts if found is None else found.union(counts)
-        if size == max_items or counts.isEmpty():
-            break
-        ends = ends.join(counts.select("sequence"), "sequence", "left_semi")
-        last = F.element_at("sequence", -1)
-        wider = ends.join(steps.drop("span"), ["customer", "time"]).where(F.col("product") > F.element_at(last, -1))
-        head = F.slice("sequence", 1, F.size("sequence") - 1)
-        wider = wider.select("customer", "time", "span", F.concat(head, F.array(F.concat(last, F.array("product")))).alias("sequence"))
-        open_ = ends.select("customer", "sequence", F.col("time").alias("_end"), F.explode(F.array("span", F.col("span") + 1)).alias("span"))
-        after = (F.col("time") > F.col("_end")) & (F.col("time") <= F.col("_end") + F.expr(f"INTERVAL '{int(max_days)}' DAY"))
-        longer = open_.join(steps, ["customer", "span"]).where(after)
-        longer = longer.select("customer", "time", "span", F.concat("sequence", F.array(F.array("product"))).alias("sequence"))
-        ends = wider.unionByName(longer).distinct().checkpoint()
-    return found
+    steps = purchases.join(bought_by_many(purchases, least).select("product"), "product", "left_semi").checkpoint()
+    itemsets, places = _itemsets(steps, least, max_items)
+    found = itemsets.select(F.array("items").alias("sequence"), "freq")
+    if max_items == 1:
+        return found
+    places = places.withColumn("span", _span("time", max_days))
+    ends = [F.min("time").alias("first"), F.max("time").alias("last")]
+    cells = places.groupBy("customer", "id", "span").agg(*ends).join(itemsets.select("id", "size"), "id").checkpoint()
+    patterns = itemsets.select(F.col("id").alias("pattern"), F.array("items").alias("sequence"), F.col("size").alias("length"))
+    states = cells.withColumnsRenamed({"id": "pattern", "size": "length"})
+    gap = F.expr(f"INTERVAL '{int(max_days)}' DAY")
+    while True:
+        # What comes after ``after`` in a span, or until ``until`` in the next one, can follow.
+        same = F.struct("span", F.col("first").alias("after"), F.lit(None).cast(states.schema["first"].dataType).alias("until"))
+        next_ = F.struct((F.col("span") + 1).alias("span"), F.lit(None).cast(states.schema["first"].dataType).alias("after"), (F.col("last") + gap).alias("until"))
+        open_ = states.where(F.col("length") < max_items).select("customer", "pattern", "length", F.inline(F.array(same, next_)))
+        meets = (F.col("last") > F.col("after")) | (F.col("first") <= F.col("until"))
+        followed = open_.join(cells, ["customer", "span"]).where((F.col("length") + F.col("size") <= max_items) & meets)
+        counts = followed.select("pattern", "id", "customer").distinct().groupBy("pattern", "id").agg(F.count(F.lit(1)).alias("freq"))
+        counts = counts.where(F.col("freq") >= least).join(patterns, "pattern").join(itemsets.drop("freq"), "id")
+        counts = counts.select(
+            "pattern", "id", "freq", F.monotonically_increasing_id().alias("longer"),
+            F.concat("sequence", F.array("items")).alias("sequence"), (F.col("length") + F.col("size")).alias("length"),
+        ).checkpoint()
+        found = found.union(counts.select("sequence", "freq"))
+        growing = counts.where(F.col("length") < max_items)
+        if growing.isEmpty():
+            return found
+        here = open_.drop("length").join(growing.select("pattern", "id", "longer", "length"), "pattern").join(places, ["customer", "span", "id"])
+        here = here.where((F.col("time") > F.col("after")) | (F.col("time") <= F.col("until")))
+        states = here.groupBy("customer", F.col("longer").alias("pattern"), "span", "length").agg(*ends).checkpoint()
+        patterns = growing.select(F.col("longer").alias("pattern"), "sequence", "length")

@@ -61,6 +61,13 @@ def test_timed_patterns_equal_brute_force(spark, seed):
     assert got == timed_patterns(rows, 30, 0.3, 3) and len(found) == len(got) > 4
 
 
+def test_timed_patterns_of_a_customer_with_very_many_purchases(spark):
+    # Made up for the test: a purchase every minute, so there are billions of pairs within the time limit.
+    many = spark.range(60_000).selectExpr("0L AS customer", "concat('p', id % 3) AS product", "timestamp_ntz'2018-01-01' + make_dt_interval(0, 0, int(id)) AS time")
+    found = {str(r["sequence"]): r["freq"] for r in timed.timed_patterns(many, 30, 1.0, 3).collect()}
+    assert len(found) == 3 + 9 + 27 and set(found.values()) == {1}
+
+
 def test_follow_ups_equal_brute_force(spark):
     rows = [(c + 100 * seed, p, t) for seed in range(4) for c, p, t in made_up_purchases(seed)]
     gap, followed, buyers = datetime.timedelta(days=30), defaultdict(set), defaultdict(set)
