@@ -3,9 +3,8 @@
 Each tree of the forest is a sorted list of signatures. Documents are compared
 with their neighbours in every tree, longest common prefix first; a prefix may
 be as short as ``depth``, chosen so that pairs at the wanted similarity meet
-in some tree with the target recall. Every candidate pair is then either
-verified on the texts themselves or joins two documents that verified pairs
-have already connected.
+in some tree with the target recall. Neighbours form groups, and within a group
+all texts are compared by their shingles.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm.arrays import Hasher, mixed, shingles, text_slices
@@ -27,6 +26,8 @@ SHINGLE = 5
 TREES = 32
 #: Values in a signature's label; the first ``depth`` of them decide who may meet.
 LABEL = 12
+#: Texts of a group in one block, and shingles that are compared at once.
+BLOCK, COLUMNS = 256, 4096
 
 
 def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
@@ -96,29 +97,60 @@ def _neighbours(signatures: DataFrame, depth: int) -> DataFrame:
     return ordered.mapInArrow(run, "a bigint, b bigint, shared int").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets have at least this Jaccard similarity."""
+def _links(groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``version, n, other``: the number of texts of its group that each one is like, and one of these.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(lower=True)
-
-        def sets(column: pa.Array) -> Iterator[np.ndarray]:
-            for _, data, offsets in text_slices(column):
-                _, _, words, first = hasher.words(data, offsets)
-                values, rows = shingles(words, first, SHINGLE)
-                cuts = np.searchsorted(rows, np.arange(len(offsets)))
-                for i in range(len(offsets) - 1):
-                    yield np.unique(values[cuts[i] : cuts[i + 1]])
-
-        for batch in batches:
-            alike = []
-            for x, y in zip(sets(batch.column(2)), sets(batch.column(3))):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                alike.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
+    A large group is cut into blocks, and each pair of blocks is compared by itself,
+    so a text has a row for each of them that holds a text like it. ``other`` is the
+    smallest version in the connected part that the text belongs to there.
+    """
 
-    one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    # One for all groups of a task, since its tables of powers take longer than a small group.
+    hasher = Hasher(lower=True)
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        versions, block = table.column("version").to_numpy(), table.column("block").to_numpy()
+        values, rows = [], []
+        for row, data, offsets in text_slices(table.column("text")):
+            _, _, words, first = hasher.words(data, offsets)
+            held, of = shingles(words, first, SHINGLE)
+            values.append(held)
+            rows.append(of + row)
+        values, rows = np.concatenate(values), np.concatenate(rows)
+        # Each text's different shingles, in order of the shingles.
+        order = np.lexsort((rows, values))
+        values, rows = values[order], rows[order]
+        new = np.append(True, (values[1:] != values[:-1]) | (rows[1:] != rows[:-1]))
+        values, rows = values[new], rows[new]
+        n = len(versions)
+        sizes = np.bincount(rows, minlength=n)
+        _, kinds, often = np.unique(values, return_inverse=True, return_counts=True)
+        shared = often > 1
+        rows, kinds = rows[shared[kinds]], (np.cumsum(shared) - 1)[kinds[shared[kinds]]]
+        both = np.zeros((n, n))
+        cuts = np.searchsorted(kinds, np.arange(0, shared.sum() + COLUMNS, COLUMNS))
+        for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
+            has = np.zeros((n, COLUMNS), np.float32)
+            has[rows[low:high], kinds[low:high] - k * COLUMNS] = 1
+            both += has @ has.T
+        alike = both >= similarity * (sizes[:, None] + sizes - both)
+        np.fill_diagonal(alike, False)
+        if key[1].as_py() != key[2].as_py():
+            alike &= block[:, None] != block
+        least = versions.copy()
+        while True:
+            lower = np.minimum(least, np.where(alike, least, np.iinfo(np.int64).max).min(axis=1))
+            if (lower == least).all():
+                break
+            least = lower
+        count = alike.sum(axis=1)
+        return pa.table({"version": versions[count > 0], "n": count[count > 0], "other": least[count > 0]})
+
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.select(F.col("node").alias("version"), "component", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("with"))
+    dealt = dealt.join(texts, "version").select("component", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "version", "block", "text")
+    return dealt.groupBy("component", "one", "two").applyInArrow(compare, "version bigint, n bigint, other bigint")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.995, text: str = "text") -> DataFrame:
@@ -128,7 +160,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     ignored; a shorter text is one shingle) have at least this Jaccard
     similarity; classes are connected groups. ``class_id`` is the smallest
     ``doc_id`` of the class. Equal texts are one node: ``n_links`` counts the
-    verified links of the text to others, plus one if it is stored repeatedly.
+    other texts that it is like, plus one if it is stored repeatedly.
     Texts without words, NULL included, are alone in their class. ``version`` is the
     text's hash, which tells rows with a repeated ``doc_id`` apart.
     """
@@ -147,18 +179,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     texts = rows.select("version", "text").join(wanted, "version").groupBy("version").agg(F.first("text").alias("text"))
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    # First each document's most promising pair, then those pairs that would still connect two groups.
-    best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
-    promising = pairs.withColumn("n", F.row_number().over(best)).where("n = 1")
-    _verified(promising, texts, similarity).write.parquet(f"{folder}/links")
-    groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
-    rest = pairs.join(promising.select("a", "b"), ["a", "b"], "left_anti")
-    rest = rest.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
-    rest = rest.where(F.coalesce("ga", "a") != F.coalesce("gb", "b"))
-    _verified(rest, texts, similarity).write.mode("append").parquet(f"{folder}/links")
+    # Texts that share a prefix are connected by neighbours. All within such a group are compared, however many share it.
+    _links(connected_components(pairs, "a", "b"), texts, similarity).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    groups = connected_components(links, "a", "b")
-    degree = links.select(F.explode(F.array("a", "b")).alias("version")).groupBy("version").agg(F.count(F.lit(1)).alias("links"))
+    groups = connected_components(links, "version", "other")
+    degree = links.groupBy("version").agg(F.sum("n").alias("links"))
     nodes = nodes.join(groups.withColumnRenamed("node", "version"), "version", "left").join(degree, "version", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "version"))
     classes = nodes.groupBy("component").agg(F.min("first_id").alias("class_id"))

@@ -141,6 +141,21 @@ def test_near_duplicates(docs, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_every_link_of_a_large_group_is_counted(spark):
+    # Made up for the test: one text with a few other words each time, more of them than fit into a block.
+    texts = []
+    for i in range(300):
+        r, words = random.Random(i), prose(600, 200).split()
+        for at in r.sample(range(200), r.choice([0, 1, 2, 3, 4])):
+            words[at] = f"other{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    distinct = {t: s for t, s in zip(texts, sets)}
+    want = {i: sum(len(s & o) >= 0.8 * len(s | o) for t, o in distinct.items() if t != texts[i]) + (texts.count(texts[i]) > 1) for i, s in enumerate(sets)}
+    found = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == want and len(distinct) > 200
+
+
 def test_fuzzy_lines(docs, empty, spark):
     cut = {r.doc_id: r for r in lines.dedup_lines(docs).collect()}
     assert cut[2].text == "" and cut[8].text == prose(5, 30) and cut[7].n_removed_lines == 0 and cut[3].text is None
