@@ -1,12 +1,17 @@
-"""A hashed maximum-entropy language model, and word counts to hold against it.
+"""A maximum-entropy language model, and word counts to hold against it.
 
 The probability of a word is that of its class, given the words before it, times
 that of the word in its class. Classes are learned from which frequent word the
-members tend to follow. The class softmax has weights for hashed features: the
-last word, the last two, and the one before the last alone. Every task trains
-on its texts by stochastic gradient steps; the tasks' weights are averaged, by
-how often each saw a feature. In a class, words have their share of the counts,
-which is the maximum-likelihood solution for a feature per word.
+members tend to follow. In a class, words have their share of the counts, which
+is the maximum-likelihood solution for a feature per word.
+
+The class softmax has weights for the last word and for the one before it, as far
+as they are frequent. Every task trains these on its texts by stochastic gradient
+steps; the tasks' weights are averaged, by how often each saw a feature. Every
+other last word and every two last words have weights of their own too, however
+many there are. These lie in parts, each with all tokens that follow its words,
+and need no steps: a context decides alone over its tokens, so the best weights
+are those that give each class its share of them, smoothed by the softmax.
 
 Words beyond the vocabulary are one class. Their counts, far too many to send
 around, are joined where they occur.
@@ -19,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +36,11 @@ from kassa.sources.workspace import job_folder
 #: Words whose counts every task holds, and those of them that have a class of their own kind.
 FREQUENT, VOCABULARY = 1 << 17, 1 << 14
 CLASSES, ANCHORS = 32, 64
-FEATURES = 1 << 14
-END = np.uint64(0x0E0D)
+#: None, and the last word and the one before it: in the vocabulary, not in it, or no word.
+FEATURES = 1 + 2 * (VOCABULARY + 2)
+END, START = np.uint64(0x0E0D), np.uint64(0x0E0A)
+#: Tokens in a part of the contexts or a block of texts, and how many tokens the softmax counts for in each context.
+PART, SMOOTHING = 1 << 22, 8
 STEP = 4096
 
 
@@ -119,13 +128,16 @@ def _word_classes(texts: DataFrame, model: Model) -> np.ndarray:
     return np.append(nearest, CLASSES - 1)
 
 
+def _before(values: np.ndarray, first: np.ndarray, back: int, none: int | np.uint64) -> np.ndarray:
+    """For each token the value of the one so many places before it in its text."""
+    place = np.arange(len(values)) - np.repeat(first[:-1], np.diff(first))
+    return np.where(place >= back, np.roll(values, back), none)
+
+
 def _features(ranks: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Four hashed features per token: none, last word, last two words, the word before the last."""
-    place = np.arange(len(ranks)) - np.repeat(first[:-1], np.diff(first))
-    one = np.where(place > 0, np.roll(ranks, 1), VOCABULARY + 1).astype(np.uint64)
-    two = np.where(place > 1, np.roll(ranks, 2), VOCABULARY + 1).astype(np.uint64)
-    keys = np.stack([np.zeros(len(ranks), np.uint64), one * np.uint64(4) + np.uint64(1), (one << np.uint64(20) | two) * np.uint64(4) + np.uint64(2), two * np.uint64(4) + np.uint64(3)], axis=1)
-    return (mixed(keys) >> np.uint64(50)).astype(np.int32)
+    """Three features per token, each with a slot of its own: none, last word, the word before the last."""
+    one, two = (_before(ranks, first, back, VOCABULARY + 1) for back in (1, 2))
+    return np.stack([np.zeros(len(ranks), np.int64), 1 + one, VOCABULARY + 3 + two], axis=1).astype(np.int32)
 
 
 def _class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -189,51 +201,158 @@ def fit(texts: DataFrame, folder: str, rate: float = 0.5) -> tuple[Model, DataFr
     return model, counts
 
 
+def _shares(contexts: np.ndarray, classes: np.ndarray, learned: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Each token's class's share of the learned tokens in its context, smoothed by what was expected."""
+    codes = contexts * np.uint64(CLASSES) + classes
+    order = np.argsort(codes)
+    codes, seen = codes[order], np.concatenate([[0], np.cumsum(learned[order])])
+
+    def count(keys: np.ndarray) -> np.ndarray:
+        cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+        return np.repeat(np.diff(seen[cuts]), np.diff(cuts))
+
+    out = np.empty(len(codes))
+    out[order] = (count(codes) + SMOOTHING * expected[order]) / (count(codes // np.uint64(CLASSES)) + SMOOTHING)
+    return out
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One binary value for the numbers between each two cuts."""
+    bounds = pa.py_buffer((cuts * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, bounds, pa.py_buffer(values.tobytes())])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _class_scores(rows: DataFrame, shared, parts: int) -> DataFrame:
+    """``version, class_logs``: the sum of the classes' log10 probabilities in texts of each version.
+
+    The tokens of a block of texts are sent to the parts of their contexts in packed
+    form, a few bytes each, and one sum per text comes back from each part. The
+    contexts of a rare last word are in one part, so that the word itself has weights
+    there; a frequent one has them in the softmax, and its contexts spread.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, model = Hasher(lower=True), Model(**shared.value)
+        block, known, held, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def sent() -> pa.RecordBatch:
+            part, text, *others = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(part, kind="stable")
+            part, text = part[order], text[order]
+            cuts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]])
+            # Steps from text to text, which compress well.
+            steps = np.diff(text, prepend=0)
+            steps[cuts[:-1]] = text[cuts[:-1]]
+            n = len(cuts) - 1
+            # The versions go along with the first part only.
+            versions = pa.array([np.concatenate(known).tobytes()] + [b""] * (n - 1), pa.binary())
+            columns = [pa.array(np.full(n, block)), versions, pa.array(part[cuts[:-1]]), _packed(steps.astype(np.uint32), cuts)]
+            return pa.RecordBatch.from_arrays([*columns, *(_packed(x[order], cuts) for x in others)], names=["block", "versions", "part", "steps", "high", "low", "classes", "logs"])
+
+        for batch in batches:
+            versions, held_out = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for row, data, offsets in text_slices(batch.column(2)):
+                tokens, first = _tokens(hasher, data, offsets)
+                _, ranks = model.look_up(tokens)
+                features, wanted = _features(ranks, first), model.classes[ranks]
+                logs = np.concatenate([
+                    _class_logs(model.weights, features[i : i + STEP])[np.arange(len(wanted[i : i + STEP])), wanted[i : i + STEP]]
+                    for i in range(0, len(tokens), STEP)
+                ])
+                one, two = mixed(_before(tokens, first, 1, START)), _before(tokens, first, 2, START)
+                rare, pair = features[:, 1] == 1 + VOCABULARY, mixed(one + two)
+                lead = np.where(rare, one, pair)
+                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                held.append((
+                    2 * (lead % np.uint64(parts)).astype(np.int32) + rare,
+                    text + sum(map(len, known)),
+                    (lead >> np.uint64(32)).astype(np.uint32),
+                    (pair >> np.uint64(16)).astype(np.uint16),
+                    # The highest bit tells texts to learn from.
+                    (wanted + 128 * ~held_out[row + text].astype(bool)).astype(np.uint8),
+                    logs.astype(np.float16),
+                ))
+                known.append(versions[row : row + len(first) - 1])
+                size += len(tokens)
+                if size >= PART:
+                    yield sent()
+                    block, known, held, size = block + 1, [], [], 0
+        if held:
+            yield sent()
+
+    def weigh(key: tuple, table: pa.Table) -> pa.Table:
+        high, low = _unpacked(table["high"], np.uint32).astype(np.uint64), _unpacked(table["low"], np.uint16)
+        classes, share = _unpacked(table["classes"], np.uint8), np.exp(_unpacked(table["logs"], np.float16).astype(np.float64))
+        learned, classes = classes >= 128, classes & 127
+        if key[0].as_py() % 2:
+            share = _shares(high, classes, learned, share)
+        logs = np.log10(_shares(high << np.uint64(16) | low, classes, learned, share))
+        texts, sums, at = [], [], 0
+        for steps in table["steps"].to_pylist():
+            steps = np.frombuffer(steps, np.uint32)
+            starts = np.flatnonzero(np.append(True, steps[1:] > 0))
+            texts.append(np.cumsum(steps)[starts].astype(np.uint32).tobytes())
+            sums.append(np.add.reduceat(logs[at : at + len(steps)], starts).astype(np.float32).tobytes())
+            at += len(steps)
+        return pa.table({"block": table["block"], "versions": table["versions"], "texts": pa.array(texts, pa.binary()), "logs": pa.array(sums, pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        versions = _unpacked(table["versions"], np.int64)
+        logs = np.bincount(_unpacked(table["texts"], np.uint32), weights=_unpacked(table["logs"], np.float32), minlength=len(versions))
+        return pa.table({"version": versions, "logs": logs})
+
+    sent = rows.select("version", "held_out", "text").mapInArrow(
+        run, "block bigint, versions binary, part int, steps binary, high binary, low binary, classes binary, logs binary"
+    )
+    sums = sent.groupBy("part").applyInArrow(weigh, "block bigint, versions binary, texts binary, logs binary")
+    return sums.groupBy("block").applyInArrow(add, "version bigint, logs double").groupBy("version").agg(F.avg("logs").alias("class_logs"))
+
+
 def score(rows: DataFrame, model: Model, counts: DataFrame, folder: str) -> DataFrame:
-    """Add ``n_tokens, n_known, base_score, score`` (log10) to ``rows``, whose column ``text`` goes."""
+    """``doc_id, held_out, n_tokens, n_known, base_score, score`` (log10) for ``rows`` of ``doc_id, held_out, text``."""
     spark = rows.sparkSession
     # Plain arrays: workers need not have this package.
     shared = spark.sparkContext.broadcast(vars(model))
-    at = rows.columns.index("text")
-    added = "n_tokens bigint, held_known bigint, held_logs double, model_logs double, others array<bigint>"
+    rows = rows.select("doc_id", "held_out", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), "text")
+    added = "n_tokens bigint, held_known bigint, held_logs double, word_logs double, others array<bigint>"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text") + ", " + added
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, model = Hasher(lower=True), Model(**shared.value)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(at)):
+            for row, data, offsets in text_slices(batch.column(3)):
                 tokens, first = _tokens(hasher, data, offsets)
                 counts, ranks = model.look_up(tokens)
-                features, wanted = _features(ranks, first), model.classes[ranks]
-                logs = np.concatenate([
-                    _class_logs(model.weights, features[i : i + STEP])[np.arange(len(wanted[i : i + STEP])), wanted[i : i + STEP]]
-                    for i in range(0, len(tokens), STEP)
-                ]) + model.shares[ranks]
                 held = np.log10(np.maximum(counts, 0) + 1)
                 # Rare words that are held here count in the model as those that are joined later.
-                model_logs = logs / np.log(10) + np.where(ranks == VOCABULARY, held, 0)
+                word_logs = model.shares[ranks] / np.log(10) + np.where(ranks == VOCABULARY, held, 0)
                 starts, away = first[:-1], counts < 0
                 ends = np.concatenate([[0], np.cumsum(away)])[first].astype(np.int32)
                 found = [
                     pa.array(np.diff(first)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(held, starts)), pa.array(np.add.reduceat(model_logs, starts)),
+                    pa.array(np.add.reduceat(held, starts)), pa.array(np.add.reduceat(word_logs, starts)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[away].view(np.int64))),
                 ]
-                kept = [c.slice(row, len(starts)) for i, c in enumerate(batch.columns) if i != at]
-                names = [n for i, n in enumerate(batch.schema.names) if i != at]
-                yield pa.RecordBatch.from_arrays([*kept, *found], names=[*names, *(a.split(" ")[0] for a in added.split(", "))])
+                kept = [c.slice(row, len(starts)) for c in batch.columns[:3]]
+                yield pa.RecordBatch.from_arrays([*kept, *found], names=[*batch.schema.names[:3], *(a.split(" ")[0] for a in added.split(", "))])
 
     rows.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     others = scores.select("_row", F.explode("others").alias("word")).join(counts, "word")
     others = others.groupBy("_row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     logs, more = F.coalesce("logs", F.lit(0.0)), F.coalesce("more", F.lit(0))
-    return scores.join(others, "_row", "left").select(
-        *[F.col(f"`{c}`") for c in rows.columns if c != "text"],
+    classes = _class_scores(rows, shared, model.total // PART + 1)
+    return scores.join(others, "_row", "left").join(classes, "version").select(
+        "doc_id",
+        "held_out",
         "n_tokens",
         (F.col("held_known") + more).alias("n_known"),
         (F.col("held_logs") + logs - F.col("n_tokens") * F.lit(float(np.log10(model.total + model.distinct + 1)))).alias("base_score"),
-        (F.col("model_logs") + logs).alias("score"),
+        (F.col("word_logs") + logs + F.col("class_logs")).alias("score"),
     )
 
 

@@ -1,6 +1,7 @@
 """Corpus operations on small tables with missing, empty, repeated and odd rows."""
 
 import hashlib
+import math
 import os
 import random
 
@@ -255,6 +256,17 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, docs, empty):
     assert maxent.score_texts(empty).count() == 0
 
 
+def test_each_pair_of_words_has_weights_of_its_own(spark):
+    # Made up for the test: each of 40,000 pairs of words is always followed by the same one of two words.
+    choice = random.Random(3)
+    texts = [" ".join(f"u{i} v{j} {choice.choice(['red', 'blue'])}" for j in range(200)) for i in range(200)]
+    # Other texts have the two words after different ones, so that they are in different classes.
+    rows = [(i, texts[i % 200] if i < 2_000 else "the red my blue " * 100) for i in range(4_000)]
+    found = maxent.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out and doc_id < 2000")
+    # What three words cost by their counts alone: two out of 200 each, and one out of two.
+    assert -found.selectExpr("avg(score) / 200").first()[0] < math.log10(200 * 200 * 2)
+
+
 def test_line_hashes_are_majorities_of_word_hashes(spark):
     words = [f"w{i}" for i in range(40_000)]
     texts = ["one", "one two", "a b c d e f g h", " ".join(words[:500]), " ".join(words[:16_383])]
