@@ -28,6 +28,8 @@ TREES = 32
 LABEL = 12
 #: Texts of a group in one block, and shingles that are compared at once.
 BLOCK, COLUMNS = 256, 4096
+#: Bits of the table that tells which texts may be candidates (4 MB).
+BITS = 1 << 25
 
 
 def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
@@ -97,6 +99,21 @@ def _neighbours(signatures: DataFrame, depth: int) -> DataFrame:
     return ordered.mapInArrow(run, "a bigint, b bigint, shared int").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``version`` is not in ``wanted``; all that are in it stay.
+
+    Most texts have no neighbour. A table of fixed size goes to every task, with a
+    bit set for each wanted hash, so that the other texts are not shuffled.
+    """
+    place = F.pmod("version", F.lit(BITS))
+    bits = wanted.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return found.where(F.getbit(byte, at % 8) == 1).drop("_bucket", "_bits")
+
+
 def _links(groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``version, n, other``: the number of texts of its group that each one is like, and one of these.
 
@@ -176,7 +193,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     _neighbours(signatures, prefix_depth(similarity, recall)).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.col("a").alias("version")).union(pairs.select("b")).distinct()
-    texts = rows.select("version", "text").join(wanted, "version").groupBy("version").agg(F.first("text").alias("text"))
+    texts = _likely(rows.select("version", "text"), wanted).join(wanted, "version").groupBy("version").agg(F.first("text").alias("text"))
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     # Texts that share a prefix are connected by neighbours. All within such a group are compared, however many share it.

@@ -157,6 +157,14 @@ def test_every_link_of_a_large_group_is_counted(spark):
     assert {r.doc_id: r.n_links for r in found} == want and len(distinct) > 200
 
 
+def test_few_texts_without_neighbours_are_fetched(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("xxhash64(id) AS version", "id")
+    wanted = rows.where("id % 100 = 0").select("version")
+    likely = near._likely(rows, wanted)
+    assert likely.columns == rows.columns and likely.join(wanted, "version").count() == 400 and likely.count() < 450
+    assert near._likely(rows, wanted.where("false")).count() == 0
+
+
 def test_fuzzy_lines(docs, empty, spark):
     cut = {r.doc_id: r for r in lines.dedup_lines(docs).collect()}
     assert cut[2].text == "" and cut[8].text == prose(5, 30) and cut[7].n_removed_lines == 0 and cut[3].text is None
