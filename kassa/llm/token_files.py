@@ -67,8 +67,8 @@ class KeyIndex:
         return out
 
 
-def _shard(part: int, keys: list, coded: list[bytes]) -> dict:
-    ends = np.cumsum([len(c) // 4 for c in coded])
+def _shard(part: int, keys: list, counts: list[int], payload: bytearray) -> pa.RecordBatch:
+    """One shard as a row. Its ids are by far the largest part, so the row refers to ``payload`` and holds no copy."""
     known, places = np.unique(np.array([k for k in keys if k is not None], np.int64), return_index=True)
     places = places + sum(k is None for k in keys)
     index = KeyIndex.build(known)
@@ -76,11 +76,16 @@ def _shard(part: int, keys: list, coded: list[bytes]) -> dict:
     by_slot, marks = np.zeros(len(known), np.uint32), np.zeros(len(known), np.uint32)
     by_slot[slots], marks[slots] = places, _seeded(known, -2) >> np.uint64(32)
     first, last = (int(known[0]), int(known[-1])) if len(known) else (None, None)
-    return {
-        "first_key": first, "last_key": last, "part": part, "n_tokens": int(ends[-1]), "keys": keys,
-        "ends": ends.astype(np.int64).tobytes(), "payload": b"".join(coded), "sizes": index.sizes.tobytes(),
-        "bits": np.packbits(index.bits).tobytes(), "places": by_slot.tobytes(), "fingerprints": marks.tobytes(),
+    bounds = pa.py_buffer(np.array([0, len(payload)], np.int32))
+    columns = {
+        "first_key": pa.array([first], pa.int64()), "last_key": pa.array([last], pa.int64()), "part": pa.array([part], pa.int32()),
+        "n_tokens": pa.array([len(payload) // 4], pa.int64()), "keys": pa.array([keys], pa.list_(pa.int64())),
+        "ends": pa.array([np.cumsum(counts, dtype=np.int64).tobytes()]),
+        "payload": pa.BinaryArray.from_buffers(pa.binary(), 1, [None, bounds, pa.py_buffer(payload)]),
+        "sizes": pa.array([index.sizes.tobytes()]), "bits": pa.array([np.packbits(index.bits).tobytes()]),
+        "places": pa.array([by_slot.tobytes()]), "fingerprints": pa.array([marks.tobytes()]),
     }
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def write_token_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -99,7 +104,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int,
         tokenizer.no_truncation(), tokenizer.no_padding()
         # Tokens never span a space or a line end, so each piece between them is encoded once.
         table = Table(None)
-        part, keys, coded, total = 0, [], [], 0
+        part, keys, counts, payload = 0, [], [], bytearray()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 rows = batch.slice(start, 256)
@@ -114,16 +119,15 @@ def write_token_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int,
                         table[piece] = np.array(found.ids, np.uint32).tobytes()
                 for k, pieces in zip(rows.column(0).to_pylist(), texts):
                     keys.append(k)
-                    coded.append(b"".join(map(table.__getitem__, pieces)) + end)
-                    total += len(coded[-1]) // 4
-                    if total >= SHARD_TOKENS:
-                        yield pa.RecordBatch.from_pylist([_shard(part, keys, coded)], arrow)
-                        part, keys, coded, total = part + 1, [], [], 0
+                    ids = b"".join(map(table.__getitem__, pieces)) + end
+                    counts.append(len(ids) // 4)
+                    payload += ids
+                    if len(payload) >= 4 * SHARD_TOKENS:
+                        yield _shard(part, keys, counts, payload)
+                        part, keys, counts, payload = part + 1, [], [], bytearray()
         if keys:
-            yield pa.RecordBatch.from_pylist([_shard(part, keys, coded)], arrow)
+            yield _shard(part, keys, counts, payload)
 
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
-    arrow = pa.schema([(name, kinds[kind]) for name, kind in (f.split(" ") for f in SHARD_SCHEMA.split(", "))])
     sorted_docs.sortWithinPartitions("k", F.xxhash64("t")).mapInArrow(run, SHARD_SCHEMA).write.parquet(path)
 
 

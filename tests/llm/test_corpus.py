@@ -4,8 +4,10 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,6 +137,16 @@ def test_token_files(spark, docs, empty):
     assert token_files.read_token_shards(spark, path + "_empty").count() == 0
 
 
+def test_a_shard_holds_no_copy_of_its_ids():
+    payload = bytearray(40_000_000)
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    shard = token_files._shard(0, [1, 2], [4_000_000, 6_000_000], payload)
+    assert shard.column("payload")[0].as_buffer().size == len(payload)
+    assert tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before < 4_000_000
+    tracemalloc.stop()
+
+
 def test_near_duplicates(docs, empty):
     found = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
     assert found == {1: 1, 2: 1, 5: 1, 3: 3, 4: 4, 6: 6, 7: 7, 8: 8, 9: 9, None: None}
